@@ -10,13 +10,17 @@ from those tables and returns a DataFrame; the jobs also write their outputs und
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martsmith.operators.quality import profile_duplicate_rows as _profile_duplicates
 from martsmith.operators.quality import profile_missing_cells as _profile_missing
 from martsmith.operators.quality import row_counts
-from martsmith.plans import kpis, measures, quality, reports
+from martsmith.plans import approximate, forecasting, kpis, measures, pipeline, quality, reports
 from martsmith.plans.model import RetailWarehouse
+from martsmith.session import output_root
+from martsmith.sources.files import csv_sink
 from martsmith.sources.raw import RAW_TABLES, read_raw
+from martsmith.streaming import invoices
 
 
 def _w(spark: SparkSession, source_dir: str) -> RetailWarehouse:
@@ -340,3 +344,156 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Row count of every staging, warehouse and mart table, sorted by name."""
     w = _w(spark, source_dir)
     return row_counts({**_staging_tables(w), **_warehouse_tables(w), **_mart_tables(w)})
+
+
+# ---------------------------------------------------------------- forecasting
+
+def _root(spark: SparkSession, source_dir: str) -> str:
+    return output_root(spark, source_dir)
+
+
+def linear_model_path(spark: SparkSession, source_dir: str) -> str:
+    return f"{_root(spark, source_dir)}/models/linear"
+
+
+def forest_model_path(spark: SparkSession, source_dir: str) -> str:
+    return f"{_root(spark, source_dir)}/models/forest"
+
+
+def ml_features_linear(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 19 numeric features and target of the linear forecaster."""
+    return forecasting.ml_features_linear(_w(spark, source_dir).forecasting_base)
+
+
+def ml_features_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 17 numeric features and target of the forest forecaster."""
+    rows = _w(spark, source_dir).model_ready_train
+    return forecasting.ml_features_forest(rows, forecasting.fit_type_codes(rows))
+
+
+def ml_split_chronological(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linear feature rows split by time: earliest 80% train."""
+    return forecasting.ml_split_chronological(ml_features_linear(spark, source_dir))
+
+
+def ml_split_random(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forest feature rows split by a seeded hash: ceil(20%) test."""
+    return forecasting.ml_split_random(ml_features_forest(spark, source_dir))
+
+
+def train_linear_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, evaluate and save the linear forecaster; returns its metrics."""
+    return forecasting.train_linear(_w(spark, source_dir).forecasting_base, linear_model_path(spark, source_dir))
+
+
+def train_forest_forecaster(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit, evaluate and save the forest forecaster; returns its metrics."""
+    return forecasting.train_forest(_w(spark, source_dir).model_ready_train, forest_model_path(spark, source_dir))
+
+
+def evaluate_saved_linear(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Reload the saved linear forecaster and score the current chronological test rows."""
+    return forecasting.evaluate_linear(_w(spark, source_dir).forecasting_base, linear_model_path(spark, source_dir))
+
+
+def score_test_weeks_forest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predict every model-ready test row with the saved forest and write the predictions."""
+    scored = forecasting.score_forest(_w(spark, source_dir).model_ready_test, forest_model_path(spark, source_dir))
+    path = f"{_root(spark, source_dir)}/predictions/walmart_test_predictions.csv"
+    csv_sink(scored, path)
+    return spark.read.options(header="true").schema(
+        "store bigint, dept bigint, date date, predicted_weekly_sales double").csv(path)
+
+
+def validate_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each forecast request with its failing rules and defaults; rejected ones are written apart."""
+    checked = forecasting.validate_requests(read_raw(spark, source_dir, "forecast_requests"))
+    rejected = checked.where(~F.col("valid")).select("request_id", "reasons")
+    rejected.write.mode("overwrite").parquet(f"{_root(spark, source_dir)}/requests/rejected")
+    return checked
+
+
+def score_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted weekly sales of every valid request with the saved linear forecaster."""
+    return forecasting.score_requests(read_raw(spark, source_dir, "forecast_requests"),
+                                      linear_model_path(spark, source_dir))
+
+
+# ---------------------------------------------------------------- refresh jobs
+
+def processed_dir(spark: SparkSession, source_dir: str) -> str:
+    return f"{_root(spark, source_dir)}/processed"
+
+
+def clean_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean every source, write the cleaned and model-ready files, report rows and missing cells."""
+    return pipeline.clean_all_sources(spark, source_dir, processed_dir(spark, source_dir))
+
+
+def land_clean_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the cleaned files as all-text tables in the raw layer."""
+    return pipeline.land_clean_files(spark, processed_dir(spark, source_dir), _root(spark, source_dir))
+
+
+def build_staging_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the staging tables from the landed files."""
+    return pipeline.build_staging_layer(spark, _root(spark, source_dir))
+
+
+def build_warehouse_layer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the dimensions and the fact from staging, failing on any broken key."""
+    return pipeline.build_warehouse_layer(spark, _root(spark, source_dir))
+
+
+def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the five marts and the forecasting alias; row count per mart."""
+    w = _w(spark, source_dir)
+    return pipeline.publish_marts(spark, _warehouse_tables(w), _staging_tables(w), _root(spark, source_dir))
+
+
+def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean, land, stage, build the warehouse, publish marts and train; stops at the first failure."""
+    return pipeline.warehouse_full_refresh(spark, source_dir, _root(spark, source_dir))
+
+
+def layer_copy_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pass-through copies of the published staging, warehouse and mart tables."""
+    layers = pipeline.Layers()
+    sources = {
+        "staging": {n: f"`{layers.staging}`.`{n}`" for n in pipeline.STAGING_TABLES},
+        "warehouse": {n: f"`{layers.warehouse}`.`{n}`" for n in pipeline.WAREHOUSE_TABLES},
+        "marts": {n: f"`{layers.marts}`.`{n}`" for n in pipeline.MART_TABLES},
+    }
+    return pipeline.layer_copy_models(spark, sources, _root(spark, source_dir))
+
+
+# ---------------------------------------------------------------- approximate and streaming
+
+def approx_monthly_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact rows and sketched distinct invoices and customers per source and month."""
+    w = _w(spark, source_dir)
+    return approximate.approx_monthly_invoices(w.fact_sales, w.dim_date)
+
+
+def _invoice_stream_schema(spark: SparkSession, source_dir: str):
+    return read_raw(spark, source_dir, "invoice_lines").schema
+
+
+def stream_clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage invoice lines as they arrive; returns the accumulated staged table."""
+    schema = _invoice_stream_schema(spark, source_dir)
+    root = f"{_root(spark, source_dir)}/streams/staged_transactions"
+    query = invoices.stream_staged_transactions(spark, source_dir, schema, f"{root}/table", f"{root}/_checkpoint",
+                                                file_glob="invoice_lines.parquet")
+    query.awaitTermination()
+    return spark.read.parquet(f"{root}/table")
+
+
+def stream_monthly_invoice_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep monthly invoice-source sales current as lines arrive; returns the monthly table."""
+    schema = _invoice_stream_schema(spark, source_dir)
+    root = f"{_root(spark, source_dir)}/streams/monthly_invoice_sales"
+    query = invoices.stream_monthly_sales(spark, source_dir, schema, f"{root}/state", f"{root}/_checkpoint",
+                                          file_glob="invoice_lines.parquet")
+    query.awaitTermination()
+    return invoices.read_monthly(spark, f"{root}/state")

@@ -66,12 +66,17 @@ def normalize_raw(raw: DataFrame, renames: dict[str, str] | None = None) -> Data
 def distinct_with(norm: DataFrame, derived: dict[str, Column]) -> DataFrame:
     """Drop exact repeated rows of ``norm`` (NULLs equal), keeping values derived from each row.
 
-    ``derived`` values are functions of the row, so every copy has the same values and
-    ``first`` simply carries them through the aggregate (combined map-side).
+    Rows are hash-partitioned on all their columns first; that exchange is the one
+    the de-duplication needs, so the aggregate adds none. Nearly every raw row is
+    unique, so combining before the shuffle would only build a large hash map per
+    scan task; instead the parsing and de-duplication run after the exchange, spread
+    over the shuffle partitions. ``derived`` values are functions of the row, so
+    every copy has the same values and ``first`` just carries them through.
     """
+    spread = norm.repartition(*[F.col(c) for c in norm.columns])
     if not derived:
-        return norm.dropDuplicates()
-    return norm.groupBy(*norm.columns).agg(*[F.first(c).alias(n) for n, c in derived.items()])
+        return spread.dropDuplicates()
+    return spread.groupBy(*norm.columns).agg(*[F.first(c).alias(n) for n, c in derived.items()])
 
 
 def all_not_null(cols: list[Column]) -> Column:

@@ -23,8 +23,36 @@ from martsmith.sources.raw import RAW_TABLES, read_raw
 from martsmith.streaming import invoices
 
 
+# Built warehouses by (application, input folder, fingerprint of the input files).
+_WAREHOUSES: dict[tuple, RetailWarehouse] = {}
+
+
+def _fingerprint(spark: SparkSession, source_dir: str) -> tuple:
+    """Path, size and modification time of every raw input file, listed through Hadoop."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    entries = []
+    for name in RAW_TABLES:
+        path = jvm.org.apache.hadoop.fs.Path(f"{source_dir.rstrip('/')}/{name}.parquet")
+        fs = path.getFileSystem(conf)
+        if not fs.exists(path):
+            continue
+        for st in fs.listStatus(path):
+            entries.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(entries))
+
+
 def _w(spark: SparkSession, source_dir: str) -> RetailWarehouse:
-    return RetailWarehouse(spark, source_dir)
+    """The warehouse over ``source_dir``, shared by every query of this application.
+
+    Its materialised layers are reused until an input file changes.
+    """
+    key = (spark.sparkContext.applicationId, source_dir, _fingerprint(spark, source_dir))
+    warehouse = _WAREHOUSES.get(key)
+    if warehouse is None:
+        warehouse = RetailWarehouse(spark, source_dir)
+        _WAREHOUSES[key] = warehouse
+    return warehouse
 
 
 # ---------------------------------------------------------------- cleaning

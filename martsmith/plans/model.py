@@ -2,9 +2,10 @@
 
 ``RetailWarehouse`` wires the pure ``DataFrame -> DataFrame`` functions of the
 cleaning, staging, warehouse and mart modules. Each layer is built once per
-instance. The cleaned invoice lines and the staged tables are materialised in the
-session's checkpoint folder, as the refresh job writes them to files and tables:
-the dimensions, the fact and the forecasting base all reread them.
+instance. The cleaned invoice lines, the staged tables and the fact are
+materialised in the session's checkpoint folder, as the refresh job writes them to
+files and tables: the dimensions, the fact, the marts and the forecasting base all
+reread them.
 """
 
 from __future__ import annotations
@@ -97,9 +98,9 @@ class RetailWarehouse:
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return warehouse.fact_sales(
+        return self._keep(warehouse.fact_sales(
             self.stg_transactions, self.stg_weekly_sales, self.dim_product, self.dim_customer, self.dim_store
-        )
+        ))
 
     # marts
     @cached_property

@@ -268,7 +268,8 @@ def evaluate_linear(base: DataFrame, model_path: str, test_fraction: float = 0.2
 # ---------------------------------------------------------------- forest track
 
 def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float = 0.2, seed: int = 42,
-                 num_trees: int = 120, max_depth: int = 14, max_bins: int = 128) -> DataFrame:
+                 num_trees: int = 120, max_depth: int = 14, max_bins: int = 32,
+                 max_memory_mb: int = 1024) -> DataFrame:
     """Fit a regression forest on a seeded random split; save it with its type codes and metrics."""
     spark = model_ready_train.sparkSession
     codes = fit_type_codes(model_ready_train)
@@ -278,7 +279,8 @@ def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float
     forest = Pipeline(stages=[
         VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="weekly_sales", numTrees=num_trees,
-                              maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=max_bins),
+                              maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=max_bins,
+                              maxMemoryInMB=max_memory_mb),
     ]).fit(train)
     model = PipelineModel(stages=[codes, *forest.stages])
     m = regression_metrics(forest.transform(test), "weekly_sales").first()

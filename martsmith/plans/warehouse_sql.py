@@ -599,3 +599,201 @@ REFERENCE_SQL = {
     "measures_store": MEASURES_STORE_SQL,
     "measures_forecasting": MEASURES_FORECASTING_SQL,
 }
+
+
+# ---------------------------------------------------------------- profiles, tests and keys
+
+# Columns of the raw input tables, with the text ones marked, for the cell profiles.
+RAW_COLUMNS = {
+    "invoice_lines": [("InvoiceNo", True), ("StockCode", True), ("Description", True), ("Quantity", True),
+                      ("InvoiceDate", True), ("UnitPrice", True), ("CustomerID", True), ("Country", True)],
+    "weekly_sales_train": [("Store", False), ("Dept", False), ("Date", True), ("Weekly_Sales", True),
+                           ("IsHoliday", True)],
+    "weekly_sales_test": [("Store", False), ("Dept", False), ("Date", True), ("IsHoliday", True)],
+    "stores": [("Store", False), ("Type", True), ("Size", False)],
+    "store_features": [("Store", False), ("Date", True), ("Temperature", True), ("Fuel_Price", True),
+                       ("MarkDown1", True), ("MarkDown2", True), ("MarkDown3", True), ("MarkDown4", True),
+                       ("MarkDown5", True), ("CPI", True), ("Unemployment", True), ("IsHoliday", True)],
+    "forecast_requests": [("request_id", False), ("date", False), ("store_id", False), ("department_id", False),
+                          ("holiday_flag", False), ("store_type", True), ("store_size", False),
+                          ("temperature", False), ("fuel_price", False), ("markdown_1", False),
+                          ("markdown_2", False), ("markdown_3", False), ("markdown_4", False),
+                          ("markdown_5", False), ("cpi", False), ("unemployment_rate", False)],
+}
+
+
+def _missing(col: str, text: bool) -> str:
+    return f"count_if({col} IS NULL OR {col} IN {_NA})" if text else f"count_if({col} IS NULL)"
+
+
+PROFILE_MISSING_CELLS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS rows, "
+    f"CAST({' + '.join(_missing(c, text) for c, text in cols)} AS BIGINT) AS missing_cells FROM {t}"
+    for t, cols in RAW_COLUMNS.items()
+)
+
+PROFILE_DUPLICATE_ROWS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST((SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS distinct_rows, "
+    f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS BIGINT) AS duplicate_rows FROM {t}"
+    for t in RAW_COLUMNS
+)
+
+
+def _test_rows(suite: dict) -> str:
+    parts = []
+    for table, (not_null, unique, accepted) in suite.items():
+        for c in not_null:
+            parts.append(f"SELECT '{table}' AS table_name, 'not_null' AS test, '{c}' AS column_name, "
+                         f"CAST(count_if({c} IS NULL) AS BIGINT) AS violations FROM {table}")
+        for c, values in accepted.items():
+            listed = ", ".join(f"'{v}'" for v in values)
+            parts.append(f"SELECT '{table}', 'accepted_values', '{c}', CAST(count(DISTINCT CASE WHEN {c} NOT IN "
+                         f"({listed}) THEN {c} END) AS BIGINT) FROM {table}")
+        for c in unique:
+            parts.append(f"SELECT '{table}', 'unique', '{c}', CAST(count(*) AS BIGINT) FROM "
+                         f"(SELECT {c} FROM {table} WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1)")
+    body = "\nUNION ALL\n".join(parts)
+    return _q(f"SELECT table_name, test, column_name, violations, violations = 0 AS passed FROM ({body})")
+
+
+# Declared tests per table: (not null, unique, accepted values); the same suites the checks run.
+_SOURCES = ["online_retail", "walmart"]
+_STAGING_SUITE = {
+    "stg_online_retail_transactions": (["transaction_line_id", "invoice_no", "stock_code", "sales_amount"],
+                                       ["transaction_line_id"], {"source_system": ["online_retail"]}),
+    "stg_walmart_sales": (["walmart_sales_id", "store_id", "department_id"], ["walmart_sales_id"],
+                          {"dataset_split": ["train", "test"], "source_system": ["walmart"]}),
+    "stg_walmart_stores": (["store_id"], ["store_id"], {"store_type": ["A", "B", "C"]}),
+    "stg_walmart_features": (["walmart_feature_id", "store_id", "feature_date"], ["walmart_feature_id"], {}),
+}
+_WAREHOUSE_SUITE = {
+    "dim_date": (["date_key", "date"], ["date_key", "date"], {}),
+    "dim_product": (["product_key"], ["product_key"], {"source_system": _SOURCES}),
+    "dim_customer": (["customer_key"], ["customer_key"], {"source_system": _SOURCES}),
+    "dim_store": (["store_key"], ["store_key"], {"source_system": _SOURCES}),
+    "fact_sales": (["sales_key", "source_record_id", "date_key", "product_key", "customer_key", "store_key"],
+                   ["sales_key"], {"source_system": _SOURCES}),
+}
+_MART_SUITE = {
+    "sales_overview": (["month_start_date", "total_revenue"], [], {"source_system": _SOURCES}),
+    "product_performance": (["product_key", "total_revenue"], ["product_key"], {}),
+    "customer_performance": (["customer_key"], ["customer_key"],
+                             {"customer_segment": ["high_value", "standard", "low_value", "unknown"]}),
+    "store_performance": (["store_key", "total_revenue"], ["store_key"], {}),
+    "forecasting_base": (["date", "store_id", "product_id", "revenue"], [], {}),
+}
+
+CHECK_STAGING_TESTS_SQL = _test_rows(_STAGING_SUITE)
+CHECK_WAREHOUSE_TESTS_SQL = _test_rows(_WAREHOUSE_SUITE)
+CHECK_MART_TESTS_SQL = _test_rows(_MART_SUITE)
+
+_KEYS = [
+    ("dim_date", "primary", ["date_key"], False),
+    ("dim_date", "unique", ["date"], False),
+    ("dim_product", "primary", ["product_key"], False),
+    ("dim_product", "unique", ["source_system", "product_code"], False),
+    ("dim_customer", "primary", ["customer_key"], False),
+    ("dim_customer", "unique", ["source_system", "customer_reference", "country"], True),
+    ("dim_store", "primary", ["store_key"], False),
+    ("dim_store", "unique", ["source_system", "store_reference"], False),
+    ("fact_sales", "primary", ["sales_key"], False),
+    ("fact_sales", "unique", ["source_system", "source_record_id"], False),
+]
+
+
+def _key_row(table: str, kind: str, cols: list[str], nulls_equal: bool) -> str:
+    cl = ", ".join(cols)
+    any_null = " OR ".join(f"{c} IS NULL" for c in cols)
+    where = "" if (kind == "unique" and nulls_equal) else f"WHERE NOT ({any_null})"
+    repeats = f"(SELECT count(*) FROM (SELECT {cl} FROM {table} {where} GROUP BY {cl} HAVING count(*) > 1))"
+    nulls = f" + (SELECT count_if({any_null}) FROM {table})" if kind == "primary" else ""
+    return (f"SELECT '{table}' AS table_name, '{kind}' AS constraint_kind, '{','.join(cols)}' AS key_columns, "
+            f"CAST({repeats}{nulls} AS BIGINT) AS violations")
+
+
+CHECK_WAREHOUSE_KEYS_SQL = _q("\nUNION ALL\n".join(_key_row(*k) for k in _KEYS))
+
+CHECK_FACT_FOREIGN_KEYS_SQL = _q("\nUNION ALL\n".join(
+    f"SELECT 'fact_sales' AS table_name, '{col}' AS key_column, '{dim}' AS referenced_table, "
+    f"CAST(count(*) AS BIGINT) AS orphans FROM fact_sales f WHERE f.{col} IS NOT NULL "
+    f"AND NOT EXISTS (SELECT 1 FROM {dim} d WHERE d.{col} = f.{col})"
+    for col, dim in [("date_key", "dim_date"), ("product_key", "dim_product"), ("customer_key", "dim_customer"),
+                     ("store_key", "dim_store")]
+))
+
+LAYER_ROW_COUNTS_SQL = _q("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
+    for t in ["stg_online_retail_transactions", "stg_walmart_sales", "stg_walmart_stores", "stg_walmart_features",
+              "dim_date", "dim_product", "dim_customer", "dim_store", "fact_sales", "sales_overview",
+              "product_performance", "customer_performance", "store_performance", "forecasting_base"]
+) + "\nORDER BY table_name")
+
+# ---------------------------------------------------------------- forecasting inputs
+
+_LINEAR = ["store_id", "department_id", "holiday_flag", "store_size", "temperature", "fuel_price", "markdown_1",
+           "markdown_2", "markdown_3", "markdown_4", "markdown_5", "cpi", "unemployment_rate", "year", "month",
+           "week_of_year", "store_type_A", "store_type_B", "store_type_C"]
+
+LINEAR_FEATURE_CTES = """
+lf_all AS (
+  SELECT date, CAST(store_id AS DOUBLE) AS store_id, CAST(department_id AS DOUBLE) AS department_id,
+         CASE WHEN holiday_flag IS NULL THEN NULL WHEN holiday_flag THEN 1.0 ELSE 0.0 END AS holiday_flag,
+         CAST(store_size AS DOUBLE) AS store_size, CAST(temperature AS DOUBLE) AS temperature,
+         CAST(fuel_price AS DOUBLE) AS fuel_price, CAST(markdown_1 AS DOUBLE) AS markdown_1,
+         CAST(markdown_2 AS DOUBLE) AS markdown_2, CAST(markdown_3 AS DOUBLE) AS markdown_3,
+         CAST(markdown_4 AS DOUBLE) AS markdown_4, CAST(markdown_5 AS DOUBLE) AS markdown_5,
+         CAST(cpi AS DOUBLE) AS cpi, CAST(unemployment_rate AS DOUBLE) AS unemployment_rate,
+         CAST(year(date) AS DOUBLE) AS year, CAST(month(date) AS DOUBLE) AS month,
+         CAST(week(date) AS DOUBLE) AS week_of_year,
+         CASE WHEN store_type = 'A' THEN 1.0 ELSE 0.0 END AS store_type_A,
+         CASE WHEN store_type = 'B' THEN 1.0 ELSE 0.0 END AS store_type_B,
+         CASE WHEN store_type = 'C' THEN 1.0 ELSE 0.0 END AS store_type_C,
+         CAST(revenue AS DOUBLE) AS revenue
+  FROM forecasting_base
+),
+ml_features_linear AS (
+  SELECT * FROM lf_all WHERE """ + " AND ".join(f"{c} IS NOT NULL" for c in [*_LINEAR, "revenue"]) + """
+)"""
+
+ML_FEATURES_LINEAR_SQL = f"WITH {_ALL},{LINEAR_FEATURE_CTES}\nSELECT * FROM ml_features_linear"
+
+_SPLIT_ORDER = ", ".join(f"{c} ASC NULLS FIRST" for c in
+                         ["date", "store_id", "department_id", "revenue",
+                          *[c for c in _LINEAR if c not in ("store_id", "department_id")]])
+ML_SPLIT_CHRONOLOGICAL_SQL = f"""WITH {_ALL},{LINEAR_FEATURE_CTES}
+SELECT * EXCLUDE (pos, n), CASE WHEN pos <= floor(CAST(n AS DOUBLE) * (1 - CAST(0.2 AS DOUBLE))) THEN 'train'
+       ELSE 'test' END AS split
+FROM (SELECT *, row_number() OVER (ORDER BY {_SPLIT_ORDER}) AS pos, count(*) OVER () AS n FROM ml_features_linear)"""
+
+VALIDATE_FORECAST_REQUESTS_SQL = """
+SELECT request_id, len(reasons) = 0 AS valid, reasons, coalesce(holiday_flag, FALSE) AS holiday_flag,
+       coalesce(markdown_1, 0.0) AS markdown_1, coalesce(markdown_2, 0.0) AS markdown_2,
+       coalesce(markdown_3, 0.0) AS markdown_3, coalesce(markdown_4, 0.0) AS markdown_4,
+       coalesce(markdown_5, 0.0) AS markdown_5
+FROM (
+  SELECT *, list_filter([
+      CASE WHEN date IS NULL THEN 'date_required' END,
+      CASE WHEN NOT coalesce(store_id > 0, FALSE) THEN 'store_id_positive' END,
+      CASE WHEN NOT coalesce(department_id > 0, FALSE) THEN 'department_id_positive' END,
+      CASE WHEN NOT coalesce(store_type IN ('A', 'B', 'C'), FALSE) THEN 'store_type_valid' END,
+      CASE WHEN NOT coalesce(store_size > 0, FALSE) THEN 'store_size_positive' END,
+      CASE WHEN temperature IS NULL THEN 'temperature_required' END,
+      CASE WHEN NOT coalesce(fuel_price > 0, FALSE) THEN 'fuel_price_positive' END,
+      CASE WHEN NOT coalesce(cpi > 0, FALSE) THEN 'cpi_positive' END,
+      CASE WHEN NOT coalesce(unemployment_rate >= 0, FALSE) THEN 'unemployment_non_negative' END
+    ], lambda x: x IS NOT NULL) AS reasons
+  FROM forecast_requests)"""
+
+REFERENCE_SQL.update({
+    "profile_missing_cells": PROFILE_MISSING_CELLS_SQL,
+    "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
+    "check_staging_tests": CHECK_STAGING_TESTS_SQL,
+    "check_warehouse_tests": CHECK_WAREHOUSE_TESTS_SQL,
+    "check_mart_tests": CHECK_MART_TESTS_SQL,
+    "check_warehouse_keys": CHECK_WAREHOUSE_KEYS_SQL,
+    "check_fact_foreign_keys": CHECK_FACT_FOREIGN_KEYS_SQL,
+    "layer_row_counts": LAYER_ROW_COUNTS_SQL,
+    "ml_features_linear": ML_FEATURES_LINEAR_SQL,
+    "ml_split_chronological": ML_SPLIT_CHRONOLOGICAL_SQL,
+    "validate_forecast_requests": VALIDATE_FORECAST_REQUESTS_SQL,
+})

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 import pytest
 
-from martsmith.plans import kpis, measures, reports
+from martsmith import datasets
+from martsmith.operators.quality import profile_duplicate_rows, profile_missing_cells, row_counts
+from martsmith.plans import forecasting, kpis, measures, quality, reports
+from martsmith.sources.raw import RAW_TABLES
 from martsmith.plans.model import RetailWarehouse
 from martsmith.plans.warehouse_sql import REFERENCE_SQL
 from tests.compare import assert_same, duckdb_over
@@ -58,11 +61,25 @@ LAYERS = {
     "measures_customer": lambda w: measures.measures(w.customer_performance, measures.customer_measures()),
     "measures_store": lambda w: measures.measures(w.store_performance, measures.store_measures()),
     "measures_forecasting": lambda w: measures.measures(w.forecasting_base, measures.forecasting_measures()),
+    "profile_missing_cells": lambda w: profile_missing_cells({n: w.raw(n) for n in RAW_TABLES}),
+    "profile_duplicate_rows": lambda w: profile_duplicate_rows({n: w.raw(n) for n in RAW_TABLES}),
+    "check_staging_tests": lambda w: quality.run_suite(datasets._staging_tables(w), quality.STAGING_TESTS),
+    "check_warehouse_tests": lambda w: quality.run_suite(datasets._warehouse_tables(w), quality.WAREHOUSE_TESTS),
+    "check_mart_tests": lambda w: quality.run_suite(datasets._mart_tables(w), quality.MART_TESTS),
+    "check_warehouse_keys": lambda w: quality.check_warehouse_keys(datasets._warehouse_tables(w)),
+    "check_fact_foreign_keys": lambda w: quality.check_fact_foreign_keys(datasets._warehouse_tables(w)),
+    "layer_row_counts": lambda w: row_counts({**datasets._staging_tables(w), **datasets._warehouse_tables(w),
+                                              **datasets._mart_tables(w)}),
+    "ml_features_linear": lambda w: forecasting.ml_features_linear(w.forecasting_base),
+    "ml_split_chronological": lambda w: forecasting.ml_split_chronological(
+        forecasting.ml_features_linear(w.forecasting_base)),
+    "validate_forecast_requests": lambda w: forecasting.validate_requests(w.raw("forecast_requests")),
 }
 
 # Ordered outputs are compared in order.
 ORDERED = {"kpi_source_summary", "kpi_monthly_trend", "monthly_sales", "latest_months", "top_products",
-           "top_stores", "kpi_top_products", "kpi_top_customers", "kpi_top_stores", "report_weekly_trend"}
+           "top_stores", "kpi_top_products", "kpi_top_customers", "kpi_top_stores", "report_weekly_trend",
+           "layer_row_counts"}
 
 _cache: dict = {}
 

@@ -525,3 +525,10 @@ def stream_monthly_invoice_sales(spark: SparkSession, source_dir: str) -> DataFr
                                           file_glob="invoice_lines.parquet")
     query.awaitTermination()
     return invoices.read_monthly(spark, f"{root}/state")
+
+
+def returns_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cancelled invoice lines per month with returned units and value."""
+    from martsmith.plans import cleaning
+
+    return kpis.returns_by_month(cleaning.distinct_invoice_lines(read_raw(spark, source_dir, "invoice_lines")))

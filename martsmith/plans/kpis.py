@@ -137,3 +137,29 @@ def top_stores(stores: DataFrame, limit: int = 20) -> DataFrame:
                 "sales_rows", "total_revenue", "holiday_revenue", "non_holiday_revenue",
                 "sales_per_store_size", "store_revenue_rank")
     )
+
+
+def returns_by_month(distinct_lines: DataFrame) -> DataFrame:
+    """Cancelled invoice lines per calendar month: invoices, lines, returned units and value.
+
+    Cleaning drops cancelled invoices (number starting with upper-case ``C``) without
+    netting them off the original sale; this report keeps them visible. Input: the
+    de-duplicated invoice lines with parsed fields (``cleaning.distinct_invoice_lines``).
+    Lines without a valid date, quantity or price are left out; returned units and
+    value are positive (the negated quantities).
+    """
+    cancelled = distinct_lines.where(
+        F.col("invoice_no").startswith("C") & F.col("_ts").isNotNull()
+        & F.col("_quantity").isNotNull() & F.col("_price").isNotNull()
+    )
+    value = F.col("_quantity").cast("decimal(10,0)") * F.col("_price")
+    return (
+        cancelled.groupBy(F.trunc("_ts", "month").alias("month_start_date"))
+        .agg(
+            F.count_distinct("invoice_no").cast("long").alias("cancelled_invoices"),
+            F.count(F.lit(1)).cast("long").alias("cancelled_lines"),
+            (-F.sum("_quantity")).cast("long").alias("returned_quantity"),
+            (-F.sum(value)).cast("decimal(20,2)").alias("returned_value"),
+        )
+        .orderBy("month_start_date")
+    )

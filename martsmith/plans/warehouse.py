@@ -129,8 +129,13 @@ def dim_store(stores: DataFrame) -> DataFrame:
 
 
 def _member_key(dim: DataFrame, key: str, ref_col: str, ref: str, source: str) -> DataFrame:
-    """The one fallback member's key, as a one-row table."""
-    return dim.where((F.col(ref_col) == ref) & (F.col("source_system") == source)).select(key)
+    """The fallback member of ``source``: one row of (source_system, key).
+
+    Rows of that source join it on ``source_system``; the side is broadcast because a
+    dimension holds one such member per source.
+    """
+    return F.broadcast(dim.where((F.col(ref_col) == ref) & (F.col("source_system") == source))
+                       .select("source_system", key))
 
 
 def fact_rows(
@@ -143,7 +148,7 @@ def fact_rows(
     """Fact rows of both sources with their dimension keys, before numbering.
 
     Lookups are inner equi-joins within a source; the fallback members' keys are
-    attached from one-row tables. Join strategy is left to the optimizer: small
+    joined on the source label from one-row tables. Join strategy is left to the optimizer: small
     dimensions are broadcast at run time by adaptive execution, and a large
     dimension falls back to a sort-merge join whose skewed partitions (a best-selling
     code, a wholesale customer) adaptive execution splits.
@@ -160,7 +165,7 @@ def fact_rows(
     invoice = (
         transactions.join(invoice_products, ["stock_code"], "inner")
         .join(invoice_customers, ["customer_id", "country"], "inner")
-        .crossJoin(F.broadcast(online_store))
+        .join(online_store, ["source_system"], "inner")
         .select(
             F.col("transaction_line_id").alias("source_record_id"),
             F.col("source_system"),
@@ -188,7 +193,7 @@ def fact_rows(
         weekly_sales.where(F.col("dataset_split") == "train")
         .join(weekly_products, ["department_id"], "inner")
         .join(weekly_stores, ["store_id"], "inner")
-        .crossJoin(F.broadcast(unknown_customer))
+        .join(unknown_customer, ["source_system"], "inner")
         .select(
             F.col("walmart_sales_id").alias("source_record_id"),
             F.col("source_system"),

@@ -797,3 +797,13 @@ REFERENCE_SQL.update({
     "ml_split_chronological": ML_SPLIT_CHRONOLOGICAL_SQL,
     "validate_forecast_requests": VALIDATE_FORECAST_REQUESTS_SQL,
 })
+
+RETURNS_BY_MONTH_SQL = _q("""
+SELECT CAST(date_trunc('month', p_ts) AS DATE) AS month_start_date,
+       CAST(count(DISTINCT invoice_no) AS BIGINT) AS cancelled_invoices, CAST(count(*) AS BIGINT) AS cancelled_lines,
+       CAST(-sum(p_qty) AS BIGINT) AS returned_quantity,
+       CAST(-sum(CAST(p_qty AS DECIMAL(10,0)) * p_price) AS DECIMAL(20,2)) AS returned_value
+FROM inv_typed
+WHERE starts_with(invoice_no, 'C') AND p_ts IS NOT NULL AND p_qty IS NOT NULL AND p_price IS NOT NULL
+GROUP BY 1 ORDER BY 1""")
+REFERENCE_SQL["returns_by_month"] = RETURNS_BY_MONTH_SQL

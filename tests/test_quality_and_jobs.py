@@ -101,3 +101,16 @@ def test_marts_reconcile_with_fact(spark):
         assert mart.agg(F.sum("sales_rows")).first()[0] == fact_rows
     keys = sorted(r.sales_key for r in w.fact_sales.select("sales_key").collect())
     assert keys == list(range(1, fact_rows + 1))
+
+
+def test_jdbc_round_trip_in_process(spark):
+    from martsmith.sources.catalog import jdbc_query_scan, jdbc_sink
+
+    url = "jdbc:derby:memory:martsmith_test;create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(i, f"s{i}") for i in range(2500)], "ID int, NAME string")
+    jdbc_sink(df, url, "ROUND_TRIP", props)
+    back = jdbc_query_scan(spark, url, "SELECT ID, NAME FROM ROUND_TRIP WHERE ID >= 1000", props,
+                           partition_column="ID", lower=1000, upper=2500, num_partitions=3)
+    assert back.count() == 1500
+    assert back.rdd.getNumPartitions() == 3

@@ -10,7 +10,7 @@ import pytest
 
 from martsmith import datasets
 from martsmith.operators.quality import profile_duplicate_rows, profile_missing_cells, row_counts
-from martsmith.plans import forecasting, kpis, measures, quality, reports
+from martsmith.plans import cleaning, forecasting, kpis, measures, quality, reports
 from martsmith.sources.raw import RAW_TABLES
 from martsmith.plans.model import RetailWarehouse
 from martsmith.plans.warehouse_sql import REFERENCE_SQL
@@ -74,12 +74,13 @@ LAYERS = {
     "ml_split_chronological": lambda w: forecasting.ml_split_chronological(
         forecasting.ml_features_linear(w.forecasting_base)),
     "validate_forecast_requests": lambda w: forecasting.validate_requests(w.raw("forecast_requests")),
+    "returns_by_month": lambda w: kpis.returns_by_month(cleaning.distinct_invoice_lines(w.raw("invoice_lines"))),
 }
 
 # Ordered outputs are compared in order.
 ORDERED = {"kpi_source_summary", "kpi_monthly_trend", "monthly_sales", "latest_months", "top_products",
            "top_stores", "kpi_top_products", "kpi_top_customers", "kpi_top_stores", "report_weekly_trend",
-           "layer_row_counts"}
+           "layer_row_counts", "returns_by_month"}
 
 _cache: dict = {}
 

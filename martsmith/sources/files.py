@@ -60,9 +60,9 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
-def csv_scan_text(spark: SparkSession, path: str) -> DataFrame:
+def csv_scan_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
     """Read a headered CSV with every column as text (a UTF-8 BOM is dropped by Spark)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").option("encoding", encoding).csv(path)
 
 
 def csv_scan_typed(
@@ -77,8 +77,8 @@ def csv_scan_typed(
     df = df.select(*[na_to_null(F.col(f"`{c}`")).alias(c) for c in df.columns])
     if schema is None:
         return df
-    fields = [f.strip().split() for f in schema.split(",")]
-    return df.select(*[F.col(f"`{n}`").try_cast(t).alias(n) for n, t in fields])
+    fields = spark.createDataFrame([], schema).schema.fields
+    return df.select(*[F.col(f"`{f.name}`").try_cast(f.dataType).alias(f.name) for f in fields])
 
 
 def csv_sink(df: DataFrame, path: str, columns: Sequence[str] | None = None) -> str:

@@ -2,8 +2,8 @@
 
 ``RetailWarehouse`` wires the pure ``DataFrame -> DataFrame`` functions of the
 cleaning, staging, warehouse and mart modules. Each layer is built once per
-instance. The cleaned invoice lines, the staged tables and the fact are
-materialised in the session's checkpoint folder, as the refresh job writes them to
+instance. The cleaned invoice lines, the staged tables, the keyed dimensions and
+the fact are materialised in the session's checkpoint folder, as the refresh job writes them to
 files and tables: the dimensions, the fact, the marts and the forecasting base all
 reread them.
 """
@@ -86,15 +86,15 @@ class RetailWarehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return warehouse.dim_product(self.stg_transactions, self.stg_weekly_sales)
+        return self._keep(warehouse.dim_product(self.stg_transactions, self.stg_weekly_sales))
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return warehouse.dim_customer(self.stg_transactions)
+        return self._keep(warehouse.dim_customer(self.stg_transactions))
 
     @cached_property
     def dim_store(self) -> DataFrame:
-        return warehouse.dim_store(self.stg_stores)
+        return self._keep(warehouse.dim_store(self.stg_stores))
 
     @cached_property
     def fact_sales(self) -> DataFrame:

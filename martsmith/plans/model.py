@@ -82,7 +82,7 @@ class RetailWarehouse:
     # star schema
     @cached_property
     def dim_date(self) -> DataFrame:
-        return warehouse.dim_date(self.stg_transactions, self.stg_weekly_sales, self.stg_features)
+        return self._keep(warehouse.dim_date(self.stg_transactions, self.stg_weekly_sales, self.stg_features))
 
     @cached_property
     def dim_product(self) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_attributes, date_key
 from martsmith.functions.text import prefixed_label
+from martsmith.operators.joins import lookup_join
 from martsmith.operators.keys import hashed_keys, ordered_keys
 from martsmith.operators.sets import with_fallback_member
 from martsmith.plans.staging import INVOICE_SOURCE, WEEKLY_SOURCE
@@ -148,10 +149,10 @@ def fact_rows(
     """Fact rows of both sources with their dimension keys, before numbering.
 
     Lookups are inner equi-joins within a source; the fallback members' keys are
-    joined on the source label from one-row tables. Join strategy is left to the optimizer: small
-    dimensions are broadcast at run time by adaptive execution, and a large
-    dimension falls back to a sort-merge join whose skewed partitions (a best-selling
-    code, a wholesale customer) adaptive execution splits.
+    joined on the source label from one-row tables. Each dimension is broadcast only
+    after its row count is checked (``lookup_join``); a larger one falls back to a
+    shuffled join whose skewed partitions (a best-selling code, a wholesale customer)
+    adaptive execution splits.
     """
     online_store = _member_key(stores, "store_key", "store_reference", ONLINE_CHANNEL, INVOICE_SOURCE)
     unknown_customer = _member_key(customers, "customer_key", "customer_reference", UNKNOWN_CUSTOMER, WEEKLY_SOURCE)
@@ -162,9 +163,9 @@ def fact_rows(
     invoice_customers = customers.where(F.col("source_system") == INVOICE_SOURCE).select(
         "customer_id", "country", "customer_key"
     )
+    with_product = lookup_join(transactions, invoice_products, ["stock_code"])
     invoice = (
-        transactions.join(invoice_products, ["stock_code"], "inner")
-        .join(invoice_customers, ["customer_id", "country"], "inner")
+        lookup_join(with_product, invoice_customers, ["customer_id", "country"])
         .join(online_store, ["source_system"], "inner")
         .select(
             F.col("transaction_line_id").alias("source_record_id"),
@@ -189,10 +190,9 @@ def fact_rows(
     weekly_products = products.where(F.col("source_system") == WEEKLY_SOURCE).select("department_id", "product_key")
     weekly_stores = stores.where(F.col("source_system") == WEEKLY_SOURCE).select("store_id", "store_key")
     amount = F.col("weekly_sales_amount")
+    train = weekly_sales.where(F.col("dataset_split") == "train")
     weekly = (
-        weekly_sales.where(F.col("dataset_split") == "train")
-        .join(weekly_products, ["department_id"], "inner")
-        .join(weekly_stores, ["store_id"], "inner")
+        lookup_join(lookup_join(train, weekly_products, ["department_id"]), weekly_stores, ["store_id"])
         .join(unknown_customer, ["source_system"], "inner")
         .select(
             F.col("walmart_sales_id").alias("source_record_id"),

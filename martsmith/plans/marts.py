@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.numeric import round_ratio
 from martsmith.functions.text import prefixed_label
+from martsmith.operators.joins import lookup_join
 from martsmith.operators.keys import ranked_within
 from martsmith.operators.windows import period_growth, quartile_tile
 
@@ -193,10 +194,8 @@ def forecasting_base(weekly_sales: DataFrame, stores: DataFrame, features: DataF
         "store_id", F.col("feature_date").alias("sales_date"), "temperature", "fuel_price",
         *[f"markdown_{k}" for k in range(1, 6)], "cpi", "unemployment_rate",
     )
-    joined = (
-        sales.join(stores.select("store_id", "store_type", "store_size"), ["store_id"], "left")
-        .join(feats, ["store_id", "sales_date"], "left")
-    )
+    with_store = lookup_join(sales, stores.select("store_id", "store_type", "store_size"), ["store_id"], "left")
+    joined = lookup_join(with_store, feats, ["store_id", "sales_date"], "left")
     amount = F.col("weekly_sales_amount").cast("decimal(16,2)")
     return joined.select(
         F.col("sales_date").alias("date"),

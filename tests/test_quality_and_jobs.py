@@ -114,3 +114,32 @@ def test_jdbc_round_trip_in_process(spark):
                            partition_column="ID", lower=1000, upper=2500, num_partitions=3)
     assert back.count() == 1500
     assert back.rdd.getNumPartitions() == 3
+
+
+def test_publish_marts_and_pass_through_copies(spark, tmp_path):
+    from martsmith import datasets
+    from martsmith.plans.model import RetailWarehouse
+
+    root = str(tmp_path / "pub")
+    w = RetailWarehouse(spark, data_dir("sf0.001"))
+    layers = pipeline.Layers(raw="t_raw", staging="t_staging", warehouse="t_warehouse", marts="t_marts")
+    from martsmith.sources.catalog import table_replace
+
+    for name, df in datasets._staging_tables(w).items():
+        table_replace(df, layers.staging, name, path=f"{root}/s/{name}")
+    for name, df in datasets._warehouse_tables(w).items():
+        table_replace(df, layers.warehouse, name, path=f"{root}/w/{name}")
+    counts = {r.table_name: r.row_count for r in pipeline.publish_marts(
+        spark, datasets._warehouse_tables(w), datasets._staging_tables(w), root, layers).collect()}
+    assert set(counts) == set(pipeline.MART_TABLES)
+    assert spark.table("t_marts.forecasting_features").count() == counts["forecasting_base"]
+    sources = {
+        "staging": {n: f"t_staging.{n}" for n in pipeline.STAGING_TABLES},
+        "warehouse": {n: f"t_warehouse.{n}" for n in pipeline.WAREHOUSE_TABLES},
+        "marts": {n: f"t_marts.{n}" for n in pipeline.MART_TABLES},
+    }
+    copies = pipeline.layer_copy_models(spark, sources, root, prefix="t_copy").collect()
+    assert len(copies) == 14
+    for r in copies:
+        source = sources[r.layer][r.model_name]
+        assert r.row_count == spark.table(source).count()

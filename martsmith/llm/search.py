@@ -24,7 +24,7 @@ from martsmith.session import reliable_checkpoint
 
 K1, B = 1.2, 0.75
 #: Documents of a shard, neighbouring documents that share their largest scores, queries scored at once.
-SHARD, BLOCK, BATCH = 8192, 64, 256
+SHARD, BLOCK, BATCH = 4096, 64, 64
 #: Queries that are sent to all tasks together; more take further rounds over the indexed terms.
 ROUND = 4096
 #: A term found in more than this share of a shard is kept as a column of scores, others as lists.
@@ -35,13 +35,15 @@ _TERM = re.compile(r"\w+")
 def _terms(text: Column) -> Column:
     """Hashes and counts of the lower-cased words of a text, and their number."""
 
+    def one(text: str | None) -> tuple[np.ndarray, np.ndarray, int]:
+        found = Counter(_TERM.findall((text or "").lower()))
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, found, repeat(0)), np.uint64, len(found))
+        return hashes.view(np.int64), np.fromiter(found.values(), np.int32, len(found)), found.total()
+
     @F.pandas_udf("terms array<bigint>, counts array<int>, size long")
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            found = [Counter(_TERM.findall((text or "").lower())) for text in texts]
-            yield pd.DataFrame({
-                "terms": [np.fromiter(map(xxhash.xxh64_intdigest, c, repeat(0)), np.uint64, len(c)).view(np.int64) for c in found],
-                "counts": [np.fromiter(c.values(), np.int32, len(c)) for c in found], "size": [c.total() for c in found]})
+            yield pd.DataFrame(map(one, texts), columns=["terms", "counts", "size"])
 
     return count(text)
 

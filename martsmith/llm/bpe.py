@@ -20,8 +20,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Encoded chunks of text that a worker remembers before it starts anew.
-CHUNKS_KEPT = 400_000
+#: Encoded chunks of text that a task remembers before it starts anew.
+CHUNKS_KEPT = 250_000
 _PLAIN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\x00-\x20a-z0-9\x7f]+")
 _UNUSUAL = re.compile(r"[^\x21-\x7e]|<\|")
 
@@ -125,12 +125,16 @@ class TrieEncoder:
                 words.extend(word for word, _ in split)
         return words
 
+    def forget(self) -> None:
+        """Frees what is remembered of earlier texts."""
+        self._chunks.clear()
+        self._words.clear()
+        self._apart.clear()
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts, as unsigned 32-bit arrays."""
         if len(self._chunks) > CHUNKS_KEPT:
-            self._chunks.clear()
-            self._words.clear()
-            self._apart.clear()
+            self.forget()
         split = [text.encode().split() for text in texts]
         new = {chunk for chunks in split for chunk in set(chunks) if chunk not in self._chunks}
         words = {chunk: self._words_of(chunk.decode()) for chunk in new}
@@ -177,6 +181,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
         encoder = _encoder(shared.value)
         for texts in batches:
             yield pd.Series([ids.view(np.int32) for part in _slices(texts) for ids in encoder.encode(part)], dtype=object)
+        encoder.forget()
 
     return docs.withColumn("token_ids", encode(F.col(text_col)))
 
@@ -208,6 +213,7 @@ def encoding_digests(docs: DataFrame, vocabulary: str, text_col: str = "text") -
             rows = [(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(encoder.decode(ids).encode()).hexdigest())
                     for part in _slices(texts) for ids in encoder.encode(part)]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+        encoder.forget()
 
     kept = [F.col(f"`{c}`") for c in docs.columns
             if c.lower() not in (text_col.lower(), "n_tokens", "ids_sha256", "decoded_sha256", "_digest")]

@@ -8,9 +8,9 @@ language, or script where the language is unknown, says what is still accepted.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import astuple, dataclass
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -19,8 +19,6 @@ from pyspark.sql import functions as F
 
 WHITE = " \t\n\v\f\r"
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-#: Words whose tokens a worker remembers before it starts anew.
-WORDS_KEPT = 400_000
 
 
 @dataclass(frozen=True)
@@ -58,27 +56,21 @@ def script_of(text: str) -> str:
     return max(counts, key=counts.get)
 
 
-def text_counts(text: str) -> tuple[int, int, int, int, int]:
+def text_counts(text: str, words: list[str]) -> tuple[int, int, int, int, int]:
     """Words, their characters, symbols, repeated lines, and words inside repeated 3-word windows."""
-    words = _WORD.findall(text)
-    n = len(words)
     lines = [line for line in text.split("\n") if line.strip(WHITE)]
-    repeated = 0
-    if n > 3:
-        numbers: dict[str, int] = {}
-        ids = np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, n)
-        pairs = np.unique(ids[:-1] * len(numbers) + ids[1:], return_inverse=True)[1]
-        _, window, times = np.unique(pairs[:-1] * len(numbers) + ids[2:], return_inverse=True, return_counts=True)
-        again = times[window] > 1
-        inside = np.zeros(n, bool)
-        for k in range(3):
-            inside[k : k + n - 2] |= again
-        repeated = int(inside.sum())
-    return (n, sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), repeated)
+    windows = list(zip(words, words[1:], words[2:]))
+    repeated: set[int] = set()
+    if len(set(windows)) < len(windows):
+        times = Counter(windows)
+        for i, window in enumerate(windows):
+            if times[window] > 1:
+                repeated.update((i, i + 1, i + 2))
+    return (len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)), len(repeated))
 
 
 class Fertility:
-    """Measures texts with a sentencepiece vocabulary, word by word, and remembers the words."""
+    """Measures texts with a sentencepiece vocabulary."""
 
     def __init__(self, model: bytes):
         import sentencepiece
@@ -86,33 +78,18 @@ class Fertility:
         self._pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self._is_byte = np.array([self._pieces.is_byte(i) or self._pieces.is_unknown(i)
                                   for i in range(self._pieces.get_piece_size())])
-        self._tokens: dict[str, bytes] = {}
 
-    def measure(self, text: str) -> tuple[float, float, float]:
-        """Characters per token, byte-fallback share and token entropy; zeros without words."""
-        words = _WORD.findall(text)
-        if not words:
-            return 0.0, 0.0, 0.0
-        if len(self._tokens) > WORDS_KEPT:
-            self._tokens.clear()
-        new = [w for w in set(words) if w not in self._tokens]
-        for word, ids in zip(new, self._pieces.encode(new, num_threads=1)):
-            self._tokens[word] = np.array(ids, np.int32).tobytes()
-        ids = np.frombuffer(b"".join(map(self._tokens.__getitem__, words)), np.int32)
+    def measure(self, words: list[str]) -> tuple[float, float, float]:
+        """Characters per token, byte-fallback share and token entropy of a text's words; zeros without any."""
+        ids = np.array(self._pieces.encode(" ".join(words), num_threads=1), np.int32)
         if not len(ids):
             return 0.0, 0.0, 0.0
-        ordered = np.sort(ids)
-        counts = np.diff(np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1], True]))
+        counts = np.bincount(ids)
+        counts = counts[counts > 1]  # a token that occurs once adds nothing to the sum
         entropy = np.log2(len(ids)) - (counts * np.log2(counts)).sum() / len(ids)
         return sum(map(len, words)) / len(ids), float(self._is_byte[ids].mean()), float(entropy)
 
 
-@lru_cache(maxsize=1)
-def _fertility(model: bytes) -> Fertility:
-    """One for all tasks of a worker."""
-    return Fertility(model)
-
-
 _COLUMNS = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "chars_per_token double, byte_share double, token_entropy double, base_failed boolean, kept boolean")
 
@@ -132,13 +109,14 @@ def measure_quality(docs: DataFrame, model: bytes, bands: Mapping[str, Band] = B
 
     @F.pandas_udf(_COLUMNS)
     def measure(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        vocabulary = _fertility(shared.value)
+        vocabulary = Fertility(shared.value)
         for texts, langs in batches:
             rows = []
             for text, lang in zip(texts, langs):
                 text = text or ""
-                counts = text_counts(text)
-                chars, fallback, entropy = vocabulary.measure(text)
+                words = _WORD.findall(text)
+                counts = text_counts(text, words)
+                chars, fallback, entropy = vocabulary.measure(words)
                 low, least, high, most = limits[lang if lang in limits else script_of(text)]
                 failed = counts[0] < min_words or 100 * counts[4] > max_repeat_percent * counts[0]
                 chance = (chars / max(counts[1], 1)) ** 0.5  # one over the root of the number of tokens

@@ -155,7 +155,7 @@ def _encoder(vocabulary: str) -> TrieEncoder:
     return TrieEncoder(vocabulary)
 
 
-def _slices(texts: pd.Series, most: int = 4_000_000) -> Iterator[list[str]]:
+def _slices(texts: pd.Series, most: int = 1_000_000) -> Iterator[list[str]]:
     """Runs of texts with about ``most`` characters, or one longer text; null is empty."""
     part, size = [], 0
     for text in texts:
@@ -180,7 +180,8 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> Da
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(shared.value)
         for texts in batches:
-            yield pd.Series([ids.view(np.int32) for part in _slices(texts) for ids in encoder.encode(part)], dtype=object)
+            for part in _slices(texts):
+                yield pd.Series([ids.view(np.int32) for ids in encoder.encode(part)], dtype=object)
         encoder.forget()
 
     return docs.withColumn("token_ids", encode(F.col(text_col)))
@@ -210,9 +211,10 @@ def encoding_digests(docs: DataFrame, vocabulary: str, text_col: str = "text") -
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared.value)
         for texts in batches:
-            rows = [(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(encoder.decode(ids).encode()).hexdigest())
-                    for part in _slices(texts) for ids in encoder.encode(part)]
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+            for part in _slices(texts):
+                rows = [(len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(encoder.decode(ids).encode()).hexdigest())
+                        for ids in encoder.encode(part)]
+                yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
         encoder.forget()
 
     kept = [F.col(f"`{c}`") for c in docs.columns

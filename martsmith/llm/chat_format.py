@@ -62,23 +62,25 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     reach = reliable_checkpoint(
         nodes.join(known, ["conv_id", "parent"], "left")
         .select("conv_id", "node", F.when(F.col("exists") == 1, F.col("parent")).alias("up"), "total", F.lit(1).alias("depth")))
-    steps, most = [reach], reach.count()
-    while (1 << len(steps)) <= 2 * most and not reach.where("up is not null").isEmpty():
-        above = reach.select("conv_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
-                             F.col("depth").alias("higher"))
-        reach = reliable_checkpoint(reach.join(above, ["conv_id", "up"], "left").select(
-            "conv_id", "node", F.col("next").alias("up"), (F.col("total") + F.coalesce("more", F.lit(0.0))).alias("total"),
-            (F.col("depth") + F.coalesce("higher", F.lit(0))).alias("depth")))
-        steps.append(reach)
-    answered = steps[0].where("up is not null").select("conv_id", F.col("up").alias("node")).distinct()
-    leaves = reach.where("up is null").join(answered, ["conv_id", "node"], "left_anti")
+    # Messages whose way up is known stay as they are; the others double their reach in each step.
+    found, rising, steps, most = reach.where("up is null"), reach.where("up is not null"), [], reach.count()
+    while (1 << len(steps)) <= most and not rising.isEmpty():
+        steps.append(rising)
+        above = found.unionByName(rising).select(
+            "conv_id", F.col("node").alias("up"), F.col("up").alias("next"), F.col("total").alias("more"),
+            F.col("depth").alias("higher"))
+        moved = reliable_checkpoint(rising.join(above, ["conv_id", "up"]).select(
+            "conv_id", "node", F.col("next").alias("up"), (F.col("total") + F.col("more")).alias("total"),
+            (F.col("depth") + F.col("higher")).alias("depth")))
+        found, rising = found.unionByName(moved.where("up is null")), moved.where("up is not null")
+    answered = reach.where("up is not null").select("conv_id", F.col("up").alias("node")).distinct()
+    leaves = found.join(answered, ["conv_id", "node"], "left_anti")
     rank = F.row_number().over(Window.partitionBy("conv_id").orderBy(F.desc(F.col("total") / F.col("depth")), "node"))
     paths = (leaves.withColumn("rank", rank).where(F.col("rank") <= branches)
              .select("conv_id", F.col("node").alias("leaf"), "node", "depth"))
-    for k, step in enumerate(steps[:-1]):
+    for k, step in enumerate(steps):
         # Everything so far reaches 2 ** k messages up; the next step adds as many above them.
-        jump = step.where("up is not null").select("conv_id", "node", "up")
-        higher = paths.join(jump, ["conv_id", "node"]).select(
+        higher = paths.join(step.select("conv_id", "node", "up"), ["conv_id", "node"]).select(
             "conv_id", "leaf", F.col("up").alias("node"), (F.col("depth") - (1 << k)).alias("depth"))
         paths = reliable_checkpoint(paths.unionByName(higher))
     return paths

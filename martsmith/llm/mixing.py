@@ -18,6 +18,8 @@ from martsmith.session import reliable_checkpoint
 
 #: Blocks that each source is dealt into; a budget is met to within half a block of words.
 BLOCKS = 1024
+#: Parts of a source that may be joined in different tasks.
+PARTS = 256
 
 
 def word_count(text: Column) -> Column:
@@ -102,12 +104,14 @@ def mix_sources(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: f
     ``pass``. Rows without a source are a source of their own. A source without any word has no
     weight; its rows stay once. Without ``total_words`` every row stays at least once.
     """
+    # A source may hold most rows, so each is dealt into parts that are joined apart.
+    part = F.pmod(F.xxhash64("d.doc_id", "d.text"), F.lit(PARTS))
     plan = mix_plan(docs, max_repeats, min_entropy, total_words, seed).select(
-        F.col("source").alias("_source"), "passes", "last_block")
+        F.col("source").alias("_source"), "passes", "last_block", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("_part"))
     columns = [F.col(f"d.`{c}`") for c in docs.columns if c.lower() != "pass"]
     block = _block_order(F.col("d.source"), F.xxhash64("d.doc_id", "d.text"), seed)
     times = F.coalesce(F.col("p.passes") + F.when(block <= F.col("p.last_block"), 1).otherwise(0), F.lit(1))
-    return (docs.alias("d").join(plan.alias("p"), F.expr("d.source <=> p._source"), "left")
+    return (docs.alias("d").join(plan.alias("p"), F.expr("d.source <=> p._source") & (part == F.col("p._part")), "left")
             .select(*columns, times.alias("_times")).where("_times > 0")
             .select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() != "pass"],
                     F.explode(F.sequence(F.lit(1), "_times")).alias("pass")))

@@ -511,8 +511,7 @@ def stream_clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFram
     """Stage invoice lines as they arrive; returns the accumulated staged table."""
     schema = _invoice_stream_schema(spark, source_dir)
     root = f"{_root(spark, source_dir)}/streams/staged_transactions"
-    query = invoices.stream_staged_transactions(spark, source_dir, schema, f"{root}/table", f"{root}/_checkpoint",
-                                                file_glob="invoice_lines.parquet")
+    query = invoices.stream_staged_transactions(spark, f"{source_dir}/invoice_lines.parquet", schema, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
 
@@ -521,8 +520,7 @@ def stream_monthly_invoice_sales(spark: SparkSession, source_dir: str) -> DataFr
     """Keep monthly invoice-source sales current as lines arrive; returns the monthly table."""
     schema = _invoice_stream_schema(spark, source_dir)
     root = f"{_root(spark, source_dir)}/streams/monthly_invoice_sales"
-    query = invoices.stream_monthly_sales(spark, source_dir, schema, f"{root}/state", f"{root}/_checkpoint",
-                                          file_glob="invoice_lines.parquet")
+    query = invoices.stream_monthly_sales(spark, f"{source_dir}/invoice_lines.parquet", schema, f"{root}/state", f"{root}/_checkpoint")
     query.awaitTermination()
     return invoices.read_monthly(spark, f"{root}/state")
 

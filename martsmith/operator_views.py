@@ -231,7 +231,7 @@ def normalized_store_types(spark: SparkSession, source_dir: str) -> DataFrame:
 def title_cased_descriptions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each distinct raw description with its stripped, title-cased form."""
     raw = read_raw(spark, source_dir, "invoice_lines").select("Description").distinct()
-    return raw.select("Description", title_case(strip_whitespace("Description")).alias("description"))
+    return raw.select("Description", title_case(strip_whitespace("Description")).alias("title_cased"))
 
 
 def holiday_flags(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.keys import ordered_keys
+from martsmith.session import path_exists
 
 LINEAR_FEATURES = [
     "store_id", "department_id", "holiday_flag", "store_size", "temperature", "fuel_price",
@@ -251,10 +252,9 @@ def train_linear(base: DataFrame, model_path: str, test_fraction: float = 0.2) -
 
 def load_model(model_path: str) -> PipelineModel:
     """A saved pipeline model; a missing model is an error."""
-    try:
-        return PipelineModel.load(f"{model_path}/model")
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved model at {model_path}") from exc
+    if not path_exists(SparkSession.active(), f"{model_path}/model"):
+        raise FileNotFoundError(f"no saved model at {model_path}")
+    return PipelineModel.load(f"{model_path}/model")
 
 
 def evaluate_linear(base: DataFrame, model_path: str, test_fraction: float = 0.2) -> DataFrame:
@@ -268,7 +268,7 @@ def evaluate_linear(base: DataFrame, model_path: str, test_fraction: float = 0.2
 # ---------------------------------------------------------------- forest track
 
 def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float = 0.2, seed: int = 42,
-                 num_trees: int = 120, max_depth: int = 14, max_bins: int = 32,
+                 num_trees: int = 120, max_depth: int = 14, max_bins: int = 128,
                  max_memory_mb: int = 1024) -> DataFrame:
     """Fit a regression forest on a seeded random split; save it with its type codes and metrics."""
     spark = model_ready_train.sparkSession
@@ -276,10 +276,12 @@ def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float
     split = ml_split_random(ml_features_forest(model_ready_train, codes), test_size, seed).persist()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
+    # Every department can be told from its neighbours only with as many bins as departments.
+    bins = max(max_bins, train.agg(F.count_distinct("dept")).first()[0])
     forest = Pipeline(stages=[
         VectorAssembler(inputCols=FOREST_FEATURES, outputCol="features"),
         RandomForestRegressor(featuresCol="features", labelCol="weekly_sales", numTrees=num_trees,
-                              maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=max_bins,
+                              maxDepth=max_depth, seed=seed, featureSubsetStrategy="all", maxBins=bins,
                               maxMemoryInMB=max_memory_mb),
     ]).fit(train)
     model = PipelineModel(stages=[codes, *forest.stages])

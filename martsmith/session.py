@@ -38,14 +38,39 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     This cuts the lineage like ``checkpoint()`` but stores columns, so later steps
     read only the columns they use. Used where later steps must see exactly the
     same rows (ordered numbering) and where a staged table is reread several times.
-    Each call writes a new folder; the files survive the loss of any executor.
+    Each call writes a new folder, which survives the loss of any executor and goes when the
+    session's process ends.
     """
     spark = df.sparkSession
     path = f"{checkpoint_dir(spark).rstrip('/')}/martsmith-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
+    delete_on_exit(spark, path)
     return spark.read.parquet(path)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """Hadoop's path object and the file system it lies in."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    found, files = _file_system(spark, path)
+    return files.exists(found)
+
+
+def delete_now(spark: SparkSession, path: str) -> None:
+    """Removes a folder that the caller has just written itself."""
+    found, files = _file_system(spark, path)
+    files.delete(found, True)
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Removes a folder that this session has just written when Spark's driver process ends."""
+    found, files = _file_system(spark, path)
+    files.deleteOnExit(found)
+
+
 def output_root(spark: SparkSession, source_dir: str | None = None) -> str:
     """Folder under which jobs write files, tables and models for one input folder.
 

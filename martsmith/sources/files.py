@@ -24,9 +24,12 @@ CSV_WRITE_OPTIONS = {
 }
 
 
+_UNDERSCORES = str.maketrans(" -", "__")
+
+
 def standardize_name(name: str) -> str:
-    """Strip, turn spaces and hyphens into underscores, lower-case."""
-    return name.strip().replace(" ", "_").replace("-", "_").lower()
+    """A trimmed lower-case name with underscores for spaces and hyphens."""
+    return name.strip().lower().translate(_UNDERSCORES)
 
 
 def standardize_columns(df: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
@@ -37,19 +40,16 @@ def standardize_columns(df: DataFrame, renames: Mapping[str, str] | None = None)
 
 
 def normalize_name(name: str, position: int | None = None, digit_prefix: str = "col_") -> str:
-    """Lower-case; runs outside ``[a-z0-9_]`` become one ``_``; repeats collapse; edge ``_`` go.
+    """The letters a-z and digits of a lower-cased name, its other parts shrunk to single underscores.
 
-    An empty result becomes ``column_<position>``; a leading digit gets ``digit_prefix``.
+    A name without any becomes ``column_<position>``; one that starts with a digit gets ``digit_prefix``.
     """
-    out = re.sub(r"[^a-z0-9_]+", "_", name.lower())
-    out = re.sub(r"_+", "_", out).strip("_")
-    if not out:
-        if position is None:
-            raise ValueError(f"name {name!r} normalises to nothing")
-        return f"column_{position}"
-    if out[0].isdigit():
-        out = digit_prefix + out
-    return out
+    words = re.findall("[a-z0-9]+", name.lower())
+    if words:
+        return "_".join([digit_prefix * words[0][0].isdigit() + words[0], *words[1:]])
+    if position is None:
+        raise ValueError(f"name {name!r} has no letter or digit")
+    return f"column_{position}"
 
 
 def normalize_columns(df: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ class Shard:
         times = self.count[term]
         entry = np.repeat(self.start[term] - np.cumsum(times) + times, times) + np.arange(times.sum())
         total = np.bincount(np.repeat(query, times) * n + self.doc[entry],
-                            np.repeat(weight, times) * self.score[entry], many * n).reshape(many, n)
+                            np.repeat(weight, times) * self.score[entry], many * n).astype(float).reshape(many, n)
         at = self.column[term]
         weights = np.zeros((many, self.scores.shape[1]))
         weights[query[at >= 0], at[at >= 0]] = weight[at >= 0]

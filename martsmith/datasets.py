@@ -18,6 +18,7 @@ from martsmith.operators.quality import row_counts
 from martsmith.plans import approximate, forecasting, kpis, measures, pipeline, quality, reports
 from martsmith.plans.model import RetailWarehouse
 from martsmith.session import output_root
+from martsmith.sources.catalog import table_replace
 from martsmith.sources.files import csv_sink
 from martsmith.sources.raw import RAW_TABLES, read_raw
 from martsmith.streaming import invoices
@@ -507,11 +508,16 @@ def _invoice_stream_schema(spark: SparkSession, source_dir: str):
     return read_raw(spark, source_dir, "invoice_lines").schema
 
 
+def _invoice_files(source_dir: str) -> str:
+    """The invoice table as a pattern, which a stream can read whether it is one file or a folder."""
+    return f"{source_dir.rstrip('/')}/invoice_lines.parquet*"
+
+
 def stream_clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage invoice lines as they arrive; returns the accumulated staged table."""
     schema = _invoice_stream_schema(spark, source_dir)
     root = f"{_root(spark, source_dir)}/streams/staged_transactions"
-    query = invoices.stream_staged_transactions(spark, f"{source_dir}/invoice_lines.parquet", schema, f"{root}/table", f"{root}/_checkpoint")
+    query = invoices.stream_staged_transactions(spark, _invoice_files(source_dir), schema, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
 
@@ -520,7 +526,7 @@ def stream_monthly_invoice_sales(spark: SparkSession, source_dir: str) -> DataFr
     """Keep monthly invoice-source sales current as lines arrive; returns the monthly table."""
     schema = _invoice_stream_schema(spark, source_dir)
     root = f"{_root(spark, source_dir)}/streams/monthly_invoice_sales"
-    query = invoices.stream_monthly_sales(spark, f"{source_dir}/invoice_lines.parquet", schema, f"{root}/state", f"{root}/_checkpoint")
+    query = invoices.stream_monthly_sales(spark, _invoice_files(source_dir), schema, f"{root}/state", f"{root}/_checkpoint")
     query.awaitTermination()
     return invoices.read_monthly(spark, f"{root}/state")
 
@@ -530,3 +536,21 @@ def returns_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     from martsmith.plans import cleaning
 
     return kpis.returns_by_month(cleaning.distinct_invoice_lines(read_raw(spark, source_dir, "invoice_lines")))
+
+
+def measures_sliced_product_bands(spark: SparkSession, source_dir: str, filters: dict | None = None) -> DataFrame:
+    """The product measures by source system, product level and performance band."""
+    return measures_sliced(spark, source_dir, "product_performance", None,
+                           ("source_system", "product_level", "performance_band"), filters)
+
+
+def check_model_ready_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train sales per store whose holiday flag disagrees with the feature file, which the model-ready join drops.
+
+    The disagreeing rows are kept, with both flags, in the table ``checks.holiday_flag_conflicts``.
+    """
+    matches = quality.flag_matches(clean_weekly_train(spark, source_dir), clean_store_features(spark, source_dir))
+    conflicts = matches.where("isholiday <> feature_isholiday").drop("matched")
+    table_replace(conflicts, "checks", "holiday_flag_conflicts",
+                  path=f"{output_root(spark, source_dir)}/tables/checks/holiday_flag_conflicts")
+    return quality.flag_consistency(matches)

@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martsmith.operators.quality import (
     DataQualityError,
@@ -119,3 +120,16 @@ def check_fact_foreign_keys(tables: Mapping[str, DataFrame], strict: bool = Fals
         if broken:
             raise DataQualityError(f"orphan fact keys: {[r.asDict() for r in broken]}")
     return result
+
+
+def flag_matches(sales: DataFrame, features: DataFrame) -> DataFrame:
+    """Every sales row with the holiday flag of the same store's and date's features, NULL without any."""
+    flags = features.select("store", "date", F.col("isholiday").alias("feature_isholiday"), F.lit(True).alias("matched"))
+    return sales.join(flags, ["store", "date"], "left")
+
+
+def flag_consistency(matches: DataFrame) -> DataFrame:
+    """Rows per store: all, those with features, and those whose holiday flag disagrees with them."""
+    return matches.groupBy("store").agg(
+        F.count("*").alias("train_rows"), F.count("matched").alias("matched_rows"),
+        F.count_if(F.col("isholiday") != F.col("feature_isholiday")).alias("disagreeing_rows"))

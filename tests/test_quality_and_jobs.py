@@ -143,3 +143,25 @@ def test_publish_marts_and_pass_through_copies(spark, tmp_path):
     for r in copies:
         source = sources[r.layer][r.model_name]
         assert r.row_count == spark.table(source).count()
+
+
+def test_holiday_flag_conflicts_are_counted_per_store(spark):
+    from martsmith.plans import quality
+
+    # Made-up weeks: store 1 agrees once and disagrees once, store 2 has no features.
+    sales = spark.createDataFrame([(1, "w1", True), (1, "w2", False), (2, "w1", True)], "store int, date string, isholiday boolean")
+    features = spark.createDataFrame([(1, "w1", True), (1, "w2", True)], "store int, date string, isholiday boolean")
+    found = quality.flag_consistency(quality.flag_matches(sales, features)).orderBy("store").collect()
+    assert [tuple(r) for r in found] == [(1, 2, 2, 1), (2, 1, 0, 0)]
+
+
+def test_product_measures_by_band_add_up(spark):
+    from martsmith import datasets
+    from tests.conftest import data_dir
+
+    source = data_dir("sf0.001")
+    whole = datasets.measures_product(spark, source).first()
+    parts = datasets.measures_sliced_product_bands(spark, source).collect()
+    assert sum(r["product_revenue"] for r in parts) == whole["product_revenue"]
+    one = datasets.measures_sliced_product_bands(spark, source, {"product_level": ["department"]}).collect()
+    assert one == [r for r in parts if r["product_level"] == "department"]

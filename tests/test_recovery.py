@@ -15,10 +15,9 @@ from martsmith.streaming import invoices
 from tests.conftest import data_dir
 
 
-def test_streams_read_a_table_of_several_files(spark, tmp_path):
+def test_streams_read_a_table_of_one_or_several_files(spark, tmp_path):
     lines = spark.read.parquet(os.path.join(data_dir("sf0.001"), "invoice_lines.parquet"))
-    whole, parts = str(tmp_path / "whole"), str(tmp_path / "parts")
-    lines.coalesce(1).write.parquet(f"{whole}/invoice_lines.parquet")
+    whole, parts = data_dir("sf0.001"), str(tmp_path / "parts")
     lines.repartition(3).write.parquet(f"{parts}/invoice_lines.parquet")
     for stream in (datasets.stream_clean_invoice_lines, datasets.stream_monthly_invoice_sales):
         found = stream(spark, parts)

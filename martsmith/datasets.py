@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from martsmith.operators.quality import profile_duplicate_rows as _profile_duplicates
 from martsmith.operators.quality import profile_missing_cells as _profile_missing
 from martsmith.operators.quality import row_counts
-from martsmith.plans import approximate, forecasting, kpis, measures, pipeline, quality, reports
+from martsmith.plans import approximate, forecasting, insights, kpis, marts, measures, pipeline, quality, reports
 from martsmith.plans.model import RetailWarehouse
-from martsmith.session import output_root
-from martsmith.sources.catalog import table_replace
+from martsmith.session import output_root, reliable_checkpoint
+from martsmith.sources.catalog import table_append, table_replace
 from martsmith.sources.files import csv_sink
 from martsmith.sources.raw import RAW_TABLES, read_raw
 from martsmith.streaming import invoices
@@ -56,117 +56,146 @@ def _w(spark: SparkSession, source_dir: str) -> RetailWarehouse:
     return warehouse
 
 
+def _write_file(spark: SparkSession, source_dir: str, stem: str, rows: DataFrame) -> DataFrame:
+    """Replaces a cleaned file of this input folder; returns the rows from where they were stored before."""
+    csv_sink(rows, f"{processed_dir(spark, source_dir)}/{stem}.csv")
+    return rows
+
+
+def _write_table(spark: SparkSession, source_dir: str, layer: str, name: str, rows: DataFrame) -> DataFrame:
+    """Replaces a table of a layer; returns the rows from where they were stored before.
+
+    Each input folder has its own files; the catalog shows the table written last.
+    """
+    table_replace(rows, layer, name, path=f"{output_root(spark, source_dir)}/tables/{layer}/{name}")
+    return rows
+
+
 # ---------------------------------------------------------------- cleaning
 
 def clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw invoice lines without repeats, parsed, valid non-cancelled sales, tidy text, line totals."""
-    return _w(spark, source_dir).clean_invoice_lines
+    return _write_file(spark, source_dir, pipeline.CLEANED_FILES["online_retail"], _w(spark, source_dir).clean_invoice_lines)
 
 
 def clean_weekly_train(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete weekly train rows with a non-negative amount."""
-    return _w(spark, source_dir).clean_weekly_train
+    return _write_file(spark, source_dir, pipeline.CLEANED_FILES["walmart_train"], _w(spark, source_dir).clean_weekly_train)
 
 
 def clean_weekly_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Complete weekly rows to be forecast."""
-    return _w(spark, source_dir).clean_weekly_test
+    return _write_file(spark, source_dir, pipeline.CLEANED_FILES["walmart_test"], _w(spark, source_dir).clean_weekly_test)
 
 
 def clean_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stores without repeats or missing values, with a positive size."""
-    return _w(spark, source_dir).clean_stores
+    return _write_file(spark, source_dir, pipeline.CLEANED_FILES["walmart_stores"], _w(spark, source_dir).clean_stores)
 
 
 def clean_store_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly store features with markdowns zero-filled and CPI/unemployment carried per store."""
-    return _w(spark, source_dir).clean_store_features
+    return _write_file(spark, source_dir, pipeline.CLEANED_FILES["walmart_features"], _w(spark, source_dir).clean_store_features)
 
 
 def model_ready_train(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned train rows joined to store attributes and same-week features."""
-    return _w(spark, source_dir).model_ready_train
+    return _write_file(spark, source_dir, pipeline.MODEL_READY_FILES["train"], _w(spark, source_dir).model_ready_train)
 
 
 def model_ready_test(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned test rows joined to store attributes and same-week features."""
-    return _w(spark, source_dir).model_ready_test
+    return _write_file(spark, source_dir, pipeline.MODEL_READY_FILES["test"], _w(spark, source_dir).model_ready_test)
 
 
 # ---------------------------------------------------------------- staging
 
 def stage_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged invoice lines with exact money types and a content-derived id."""
-    return _w(spark, source_dir).stg_transactions
+    return _write_table(spark, source_dir, "staging", "stg_online_retail_transactions", _w(spark, source_dir).stg_transactions)
 
 
 def stage_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged train and test weekly sales tagged by split."""
-    return _w(spark, source_dir).stg_weekly_sales
+    return _write_table(spark, source_dir, "staging", "stg_walmart_sales", _w(spark, source_dir).stg_weekly_sales)
 
 
 def stage_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged stores of type A, B or C."""
-    return _w(spark, source_dir).stg_stores
+    return _write_table(spark, source_dir, "staging", "stg_walmart_stores", _w(spark, source_dir).stg_stores)
 
 
 def stage_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Staged weekly store features with floored markdowns and a derived id."""
-    return _w(spark, source_dir).stg_features
+    return _write_table(spark, source_dir, "staging", "stg_walmart_features", _w(spark, source_dir).stg_features)
 
 
 # ---------------------------------------------------------------- star schema
 
 def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dimension over the staged date span of both sources."""
-    return _w(spark, source_dir).dim_date
+    return _write_table(spark, source_dir, "warehouse", "dim_date", _w(spark, source_dir).dim_date)
 
 
 def dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product and department dimension with ordered surrogate keys."""
-    return _w(spark, source_dir).dim_product
+    return _write_table(spark, source_dir, "warehouse", "dim_product", _w(spark, source_dir).dim_product)
 
 
 def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer profile dimension with the unknown member."""
-    return _w(spark, source_dir).dim_customer
+    return _write_table(spark, source_dir, "warehouse", "dim_customer", _w(spark, source_dir).dim_customer)
 
 
 def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store dimension with the online channel member."""
-    return _w(spark, source_dir).dim_store
+    return _write_table(spark, source_dir, "warehouse", "dim_store", _w(spark, source_dir).dim_store)
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Mixed-grain sales fact with dimension keys and lineage."""
-    return _w(spark, source_dir).fact_sales
+    return _write_table(spark, source_dir, "warehouse", "fact_sales", _w(spark, source_dir).fact_sales)
 
 
 # ---------------------------------------------------------------- marts
 
 def mart_sales_overview(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly sales per source with order value and growth."""
-    return _w(spark, source_dir).sales_overview
+    return _write_table(spark, source_dir, "marts", "sales_overview", _w(spark, source_dir).sales_overview)
 
 
 def mart_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per product or department totals, rank and quartile band."""
-    return _w(spark, source_dir).product_performance
+    return _write_table(spark, source_dir, "marts", "product_performance", _w(spark, source_dir).product_performance)
 
 
 def mart_customer_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer profile span, totals, repeat flag and segment."""
-    return _w(spark, source_dir).customer_performance
+    return _write_table(spark, source_dir, "marts", "customer_performance", _w(spark, source_dir).customer_performance)
 
 
 def mart_store_performance(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per store span, holiday split, revenue per size and rank."""
-    return _w(spark, source_dir).store_performance
+    return _write_table(spark, source_dir, "marts", "store_performance", _w(spark, source_dir).store_performance)
 
 
 def mart_forecasting_base(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Train weekly sales enriched with store attributes and features."""
-    return _w(spark, source_dir).forecasting_base
+    """Train weekly sales enriched with store attributes and features, also published as ``forecasting_features``."""
+    base = _write_table(spark, source_dir, "marts", "forecasting_base", _w(spark, source_dir).forecasting_base)
+    spark.sql("CREATE OR REPLACE VIEW marts.forecasting_features AS SELECT * FROM marts.forecasting_base")
+    return base
+
+
+def mart_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Predicted weekly sales beside actual ones, for past weeks and weeks to come, by the saved linear forecaster."""
+    forecast = reliable_checkpoint(forecasting.sales_forecast(_sales_with_features(spark, source_dir),
+                                                              linear_model_path(spark, source_dir)))
+    return _write_table(spark, source_dir, "marts", "sales_forecast", forecast)
+
+
+def _sales_with_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _w(spark, source_dir)
+    return marts.with_store_features(w.stg_weekly_sales, w.stg_stores, w.stg_features)
 
 
 # ---------------------------------------------------------------- KPIs and reader views
@@ -377,16 +406,12 @@ def layer_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- forecasting
 
-def _root(spark: SparkSession, source_dir: str) -> str:
-    return output_root(spark, source_dir)
-
-
 def linear_model_path(spark: SparkSession, source_dir: str) -> str:
-    return f"{_root(spark, source_dir)}/models/linear"
+    return f"{output_root(spark, source_dir)}/models/linear"
 
 
 def forest_model_path(spark: SparkSession, source_dir: str) -> str:
-    return f"{_root(spark, source_dir)}/models/forest"
+    return f"{output_root(spark, source_dir)}/models/forest"
 
 
 def ml_features_linear(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -428,7 +453,7 @@ def evaluate_saved_linear(spark: SparkSession, source_dir: str) -> DataFrame:
 def score_test_weeks_forest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Predict every model-ready test row with the saved forest and write the predictions."""
     scored = forecasting.score_forest(_w(spark, source_dir).model_ready_test, forest_model_path(spark, source_dir))
-    path = f"{_root(spark, source_dir)}/predictions/walmart_test_predictions.csv"
+    path = f"{output_root(spark, source_dir)}/predictions/walmart_test_predictions.csv"
     csv_sink(scored, path)
     return spark.read.options(header="true").schema(
         "store bigint, dept bigint, date date, predicted_weekly_sales double").csv(path)
@@ -438,7 +463,7 @@ def validate_forecast_requests(spark: SparkSession, source_dir: str) -> DataFram
     """Each forecast request with its failing rules and defaults; rejected ones are written apart."""
     checked = forecasting.validate_requests(read_raw(spark, source_dir, "forecast_requests"))
     rejected = checked.where(~F.col("valid")).select("request_id", "reasons")
-    rejected.write.mode("overwrite").parquet(f"{_root(spark, source_dir)}/requests/rejected")
+    rejected.write.mode("overwrite").parquet(f"{output_root(spark, source_dir)}/requests/rejected")
     return checked
 
 
@@ -451,7 +476,7 @@ def score_forecast_requests(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- refresh jobs
 
 def processed_dir(spark: SparkSession, source_dir: str) -> str:
-    return f"{_root(spark, source_dir)}/processed"
+    return f"{output_root(spark, source_dir)}/processed"
 
 
 def clean_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -461,28 +486,28 @@ def clean_all_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def land_clean_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the cleaned files as all-text tables in the raw layer."""
-    return pipeline.land_clean_files(spark, processed_dir(spark, source_dir), _root(spark, source_dir))
+    return pipeline.land_clean_files(spark, processed_dir(spark, source_dir), output_root(spark, source_dir))
 
 
 def build_staging_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the staging tables from the landed files."""
-    return pipeline.build_staging_layer(spark, _root(spark, source_dir))
+    return pipeline.build_staging_layer(spark, output_root(spark, source_dir))
 
 
-def build_warehouse_layer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rebuild the dimensions and the fact from staging, failing on any broken key."""
-    return pipeline.build_warehouse_layer(spark, _root(spark, source_dir))
+def build_warehouse_layer(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """Rebuild the dimensions and the fact from staging; rows and key violations per table."""
+    return pipeline.build_warehouse_layer(spark, output_root(spark, source_dir), strict=strict)
 
 
 def publish_marts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the five marts and the forecasting alias; row count per mart."""
     w = _w(spark, source_dir)
-    return pipeline.publish_marts(spark, _warehouse_tables(w), _staging_tables(w), _root(spark, source_dir))
+    return pipeline.publish_marts(spark, _warehouse_tables(w), _staging_tables(w), output_root(spark, source_dir))
 
 
-def warehouse_full_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+def warehouse_full_refresh(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
     """Clean, land, stage, build the warehouse, publish marts and train; stops at the first failure."""
-    return pipeline.warehouse_full_refresh(spark, source_dir, _root(spark, source_dir))
+    return pipeline.warehouse_full_refresh(spark, source_dir, output_root(spark, source_dir), strict=strict)
 
 
 def layer_copy_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -493,7 +518,7 @@ def layer_copy_models(spark: SparkSession, source_dir: str) -> DataFrame:
         "warehouse": {n: f"`{layers.warehouse}`.`{n}`" for n in pipeline.WAREHOUSE_TABLES},
         "marts": {n: f"`{layers.marts}`.`{n}`" for n in pipeline.MART_TABLES},
     }
-    return pipeline.layer_copy_models(spark, sources, _root(spark, source_dir))
+    return pipeline.layer_copy_models(spark, sources, output_root(spark, source_dir))
 
 
 # ---------------------------------------------------------------- approximate and streaming
@@ -516,7 +541,7 @@ def _invoice_files(source_dir: str) -> str:
 def stream_clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stage invoice lines as they arrive; returns the accumulated staged table."""
     schema = _invoice_stream_schema(spark, source_dir)
-    root = f"{_root(spark, source_dir)}/streams/staged_transactions"
+    root = f"{output_root(spark, source_dir)}/streams/staged_transactions"
     query = invoices.stream_staged_transactions(spark, _invoice_files(source_dir), schema, f"{root}/table", f"{root}/_checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{root}/table")
@@ -525,7 +550,7 @@ def stream_clean_invoice_lines(spark: SparkSession, source_dir: str) -> DataFram
 def stream_monthly_invoice_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keep monthly invoice-source sales current as lines arrive; returns the monthly table."""
     schema = _invoice_stream_schema(spark, source_dir)
-    root = f"{_root(spark, source_dir)}/streams/monthly_invoice_sales"
+    root = f"{output_root(spark, source_dir)}/streams/monthly_invoice_sales"
     query = invoices.stream_monthly_sales(spark, _invoice_files(source_dir), schema, f"{root}/state", f"{root}/_checkpoint")
     query.awaitTermination()
     return invoices.read_monthly(spark, f"{root}/state")
@@ -549,8 +574,45 @@ def check_model_ready_consistency(spark: SparkSession, source_dir: str) -> DataF
 
     The disagreeing rows are kept, with both flags, in the table ``checks.holiday_flag_conflicts``.
     """
-    matches = quality.flag_matches(clean_weekly_train(spark, source_dir), clean_store_features(spark, source_dir))
-    conflicts = matches.where("isholiday <> feature_isholiday").drop("matched")
-    table_replace(conflicts, "checks", "holiday_flag_conflicts",
-                  path=f"{output_root(spark, source_dir)}/tables/checks/holiday_flag_conflicts")
+    w = _w(spark, source_dir)
+    matches = quality.flag_matches(w.clean_weekly_train, w.clean_store_features)
+    _write_table(spark, source_dir, "checks", "holiday_flag_conflicts",
+                 matches.where("isholiday <> feature_isholiday").drop("matched"))
     return quality.flag_consistency(matches)
+
+
+# ---------------------------------------------------------------- insights
+
+def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers of each first-purchase month who buy again in later months, and what they spend."""
+    return insights.customer_retention(_w(spark, source_dir).stg_transactions)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products that are often on the same invoice, with their lift over chance."""
+    return insights.products_bought_together(_w(spark, source_dir).stg_transactions, min_share)
+
+
+def report_forecast_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How complete each store and department's history is, and how many weeks to come can be forecast."""
+    return insights.forecast_readiness(_sales_with_features(spark, source_dir))
+
+
+def reconcile_sales_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows and amounts each layer loses; every run is added to the table ``checks.sales_reconciliation``."""
+    w = _w(spark, source_dir)
+    found = reliable_checkpoint(insights.reconcile_sales_layers(
+        w.clean_invoice_lines, w.clean_weekly_train, w.stg_transactions, w.stg_weekly_sales, w.fact_sales, w.sales_overview))
+    table_append(found.withColumn("checked_at", F.current_timestamp()), "checks", "sales_reconciliation",
+                 f"{output_root(spark, source_dir)}/tables/checks/sales_reconciliation")
+    return found
+
+
+def backtest_store_departments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Error of the linear forecaster per store and department over three past quarters."""
+    return forecasting.backtest_linear(_w(spark, source_dir).forecasting_base)
+
+
+def compare_forecasters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Errors of a linear, a forest and a boosted-tree forecaster on the same split by time."""
+    return forecasting.compare_forecasters(_w(spark, source_dir).forecasting_base)

@@ -30,14 +30,14 @@ def _w(spark: SparkSession, source_dir: str):
 
 def csv_sink_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write the cleaned invoice lines as a headered CSV in a fixed column order and read the text back."""
-    path = f"{datasets._root(spark, source_dir)}/sinks/online_retail_clean.csv"
+    path = f"{datasets.output_root(spark, source_dir)}/sinks/online_retail_clean.csv"
     csv_sink(_w(spark, source_dir).clean_invoice_lines, path)
     return csv_scan_text(spark, path)
 
 
 def table_replace_stores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Drop and rebuild the staged stores table in the staging layer; returns the table."""
-    root = datasets._root(spark, source_dir)
+    root = datasets.output_root(spark, source_dir)
     name = table_replace(_w(spark, source_dir).stg_stores, "staging", "stg_walmart_stores",
                          path=f"{root}/tables/staging/stg_walmart_stores")
     return spark.table(name)

@@ -166,14 +166,34 @@ def check_key(
     )
 
 
+def rows_breaking_key(df: DataFrame, columns: Sequence[str], kind: str, nulls_equal: bool = False) -> DataFrame:
+    """The rows that ``check_key`` counts a violation for: all rows of a repeated key, and NULLs in a primary key."""
+    missing = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    checked = df if (kind == "unique" and nulls_equal) else df.where(~missing)
+    repeated = checked.groupBy(*columns).count().where(F.col("count") > 1).select(*[F.col(c).alias(f"_{c}") for c in columns])
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns])
+    found = df.join(repeated, same, "left_semi")
+    return found.unionByName(df.where(missing)) if kind == "primary" else found
+
+
+def _orphan_keys(fact: DataFrame, column: str, dim: DataFrame, dim_column: str | None) -> DataFrame:
+    """Keys of the fact without a member, and their rows. A key held by many rows is one row in the join."""
+    members = dim.select(F.col(dim_column or column).alias(column)).distinct()
+    keys = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("n"))
+    return keys.join(members, [column], "left_anti")
+
+
+def rows_without_member(fact: DataFrame, column: str, dim: DataFrame, dim_column: str | None = None) -> DataFrame:
+    """Fact rows whose non-null key matches no dimension member."""
+    return fact.join(_orphan_keys(fact, column, dim, dim_column), [column], "left_semi")
+
+
 def check_foreign_key(
     fact: DataFrame, table_name: str, column: str, dim: DataFrame, dim_name: str, dim_column: str | None = None
 ) -> DataFrame:
-    """Fact rows whose non-null key matches no dimension member (a left anti join)."""
-    dim_column = dim_column or column
-    members = dim.select(F.col(dim_column).alias(column)).distinct()
-    orphans = fact.select(column).where(F.col(column).isNotNull()).join(members, [column], "left_anti")
-    return orphans.agg(F.count(F.lit(1)).cast("long").alias("orphans")).select(
+    """Number of fact rows whose non-null key matches no dimension member."""
+    orphans = _orphan_keys(fact, column, dim, dim_column)
+    return orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphans")).select(
         F.lit(table_name).alias("table_name"),
         F.lit(column).alias("key_column"),
         F.lit(dim_name).alias("referenced_table"),

@@ -30,7 +30,6 @@ from martsmith.functions.parse import (
     parse_timestamp_text,
 )
 from martsmith.functions.text import na_to_null, strip_whitespace, title_case
-from martsmith.operators.joins import lookup_join
 from martsmith.operators.windows import fill_forward_backward
 from martsmith.sources.files import standardize_columns
 
@@ -241,7 +240,7 @@ def model_ready(sales: DataFrame, stores: DataFrame, features: DataFrame) -> Dat
     with the feature row) are dropped. Stores and features are unique on their join
     keys, so no row is multiplied.
     """
-    with_store = lookup_join(sales, stores.select("store", "type", "size"), ["store"])
-    joined = lookup_join(with_store, features.select("store", "date", "isholiday", *FEATURE_VALUE_COLUMNS),
-                         ["store", "date", "isholiday"])
+    with_store = sales.join(stores.select("store", "type", "size"), ["store"])
+    joined = with_store.join(features.select("store", "date", "isholiday", *FEATURE_VALUE_COLUMNS),
+                             ["store", "date", "isholiday"])
     return joined.select(*sales.columns, "type", "size", *FEATURE_VALUE_COLUMNS)

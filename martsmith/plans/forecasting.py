@@ -17,16 +17,17 @@ import datetime as dt
 import json
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martsmith.operators.keys import ordered_keys
-from martsmith.session import path_exists
+from martsmith.session import path_exists, reliable_checkpoint
 
 LINEAR_FEATURES = [
     "store_id", "department_id", "holiday_flag", "store_size", "temperature", "fuel_price",
@@ -155,10 +156,10 @@ def ml_split_random(features: DataFrame, test_size: float = 0.2, seed: int = 42)
 
 # ---------------------------------------------------------------- metrics
 
-def forecast_metrics(scored: DataFrame, actual: str, predicted: str = "prediction") -> DataFrame:
-    """mae, rmse and mape (percent, over non-zero actuals) and the row count, in one pass."""
+def forecast_metrics(scored: DataFrame, actual: str, predicted: str = "prediction", by: Sequence[str] = ()) -> DataFrame:
+    """mae, rmse and mape (percent, over non-zero actuals) and the row count, in one pass; one row for each ``by``."""
     err = F.col(predicted) - F.col(actual)
-    return scored.agg(
+    return scored.groupBy(*by).agg(
         F.avg(F.abs(err)).alias("mae"),
         F.sqrt(F.avg(err * err)).alias("rmse"),
         (F.avg(F.abs(F.try_divide(err, F.when(F.col(actual) != 0, F.col(actual))))) * 100).alias("mape"),
@@ -265,6 +266,76 @@ def evaluate_linear(base: DataFrame, model_path: str, test_fraction: float = 0.2
     return forecast_metrics(model.transform(test), "revenue").select("mae", "rmse", "mape", "test_rows")
 
 
+def forecast_rows(sales: DataFrame) -> DataFrame:
+    """Staged weekly sales, joined to store features, under the names that ``linear_feature_columns`` reads."""
+    return sales.withColumns({"date": F.col("sales_date"), "holiday_flag": F.col("is_holiday")})
+
+
+def features_known(rows: DataFrame) -> Column:
+    """Whether all 19 features of a row of ``forecast_rows`` are known."""
+    return reduce(lambda a, b: a & b, [c.isNotNull() for c in linear_feature_columns(rows)])
+
+
+def sales_forecast(sales: DataFrame, model_path: str) -> DataFrame:
+    """Actual and predicted sales of every staged week, past or to come.
+
+    ``sales`` are staged weekly sales joined to store features. Rows with an unknown feature get no prediction.
+    """
+    model = load_model(model_path)
+    rows = forecast_rows(sales)
+    shown = ["date", "store_id", "department_id", "store_type", "is_holiday", "dataset_split",
+             F.col("weekly_sales_amount").cast("decimal(16,2)").alias("actual_revenue")]
+    known = rows.where(features_known(rows)).select(F.struct(*shown).alias("row"), *linear_feature_columns(rows))
+    scored = model.transform(known).select("row.*", F.col("prediction").cast("decimal(16,2)").alias("predicted_revenue"))
+    unknown = rows.where(~features_known(rows)).select(*shown, F.lit(None).cast("decimal(16,2)").alias("predicted_revenue"))
+    return scored.unionByName(unknown)
+
+
+def backtest_linear(base: DataFrame, blocks: int = 3, block_days: int = 91) -> DataFrame:
+    """Errors of the linear forecaster per store and department over the last blocks of days.
+
+    For each block it is fitted anew to all rows before the block. A block without earlier rows is left out.
+    """
+    features = reliable_checkpoint(ml_features_linear(base))
+    first, last = features.agg(F.min("date"), F.max("date")).first()
+    scored = []
+    for k in range(blocks if last else 0):
+        end = last - dt.timedelta(days=k * block_days)
+        start = end - dt.timedelta(days=block_days - 1)
+        if first < start:
+            model = fit_linear(features.where(F.col("date") < start))
+            scored.append(model.transform(features.where(F.col("date").between(start, end)))
+                          .select("store_id", "department_id", "revenue", "prediction"))
+    rows = reduce(DataFrame.unionByName, scored) if scored else features.where("false").withColumn("prediction", F.lit(0.0))
+    series = rows.withColumns({c: F.col(c).cast("int") for c in ("store_id", "department_id")})
+    keys = ["store_id", "department_id"]
+    totals = series.groupBy(*keys).agg(F.sum(F.col("revenue").cast("decimal(16,2)")).cast("decimal(20,2)").alias("actual_revenue"),
+                                       F.avg(F.col("prediction") - F.col("revenue")).alias("bias"))
+    return forecast_metrics(series, "revenue", by=keys).join(totals, keys).select(
+        *keys, "test_rows", "actual_revenue", "mae", "rmse", "mape", "bias")
+
+
+def compare_forecasters(base: DataFrame, num_trees: int = 120, max_depth: int = 14, seed: int = 42) -> DataFrame:
+    """Errors of a linear, a forest and a boosted-tree forecaster on the same split by time, best first rank."""
+    split = reliable_checkpoint(ml_split_chronological(ml_features_linear(base)))
+    train, test = split.where("split = 'train'"), split.where("split = 'test'")
+    # Every department can be told from its neighbours only with as many bins as departments.
+    bins = max(128, train.agg(F.count_distinct("department_id")).first()[0])
+    columns = {"featuresCol": "features", "labelCol": "revenue", "seed": seed, "maxBins": bins, "maxMemoryInMB": 1024}
+    assembler = VectorAssembler(inputCols=LINEAR_FEATURES, outputCol="features")
+    models = {
+        "linear": fit_linear(train),
+        "forest": Pipeline(stages=[assembler, RandomForestRegressor(
+            numTrees=num_trees, maxDepth=max_depth, featureSubsetStrategy="all", **columns)]).fit(train),
+        "boosted_trees": Pipeline(stages=[assembler, GBTRegressor(maxIter=40, maxDepth=6, **columns)]).fit(train),
+    }
+    errors = [forecast_metrics(model.transform(test), "revenue").withColumn("model", F.lit(name)) for name, model in models.items()]
+    ranked = reduce(DataFrame.unionByName, errors).withColumns({
+        "training_rows": F.lit(train.count()).cast("long"),
+        "error_rank": F.row_number().over(Window.orderBy("mae", "model"))})
+    return ranked.select("model", "mae", "rmse", "mape", "training_rows", "test_rows", "error_rank")
+
+
 # ---------------------------------------------------------------- forest track
 
 def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float = 0.2, seed: int = 42,
@@ -334,29 +405,30 @@ def request_rules() -> list[tuple[str, Column]]:
     ]
 
 
+def _judged_requests(requests: DataFrame) -> DataFrame:
+    """All columns of the requests with defaults filled, and the ``reasons`` that speak against each."""
+    failed = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in request_rules()]
+    return requests.withColumns({
+        "reasons": F.filter(F.array(*failed), lambda x: x.isNotNull()),
+        "holiday_flag": F.coalesce(F.col("holiday_flag"), F.lit(False)),
+        **{f"markdown_{k}": F.coalesce(F.col(f"markdown_{k}").cast("double"), F.lit(0.0)) for k in range(1, 6)},
+    })
+
+
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Each request with its failing rules (in rule order), validity and defaults filled.
 
     A NULL value fails its rule. A missing holiday flag becomes false and a missing
     markdown 0.
     """
-    failed = [F.when(~F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in request_rules()]
-    reasons = F.filter(F.array(*failed), lambda x: x.isNotNull())
-    return requests.select(
-        "request_id",
-        (F.size(reasons) == 0).alias("valid"),
-        reasons.alias("reasons"),
-        F.coalesce(F.col("holiday_flag"), F.lit(False)).alias("holiday_flag"),
-        *[F.coalesce(F.col(f"markdown_{k}").cast("double"), F.lit(0.0)).alias(f"markdown_{k}") for k in range(1, 6)],
-    )
+    return _judged_requests(requests).select(
+        "request_id", (F.size("reasons") == 0).alias("valid"), "reasons", "holiday_flag",
+        *[f"markdown_{k}" for k in range(1, 6)])
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """Valid requests with defaults filled, ready for scoring."""
-    checked = validate_requests(requests)
-    defaults = checked.where("valid").select("request_id", "holiday_flag", *[f"markdown_{k}" for k in range(1, 6)])
-    rest = requests.drop("holiday_flag", *[f"markdown_{k}" for k in range(1, 6)])
-    return rest.join(defaults, ["request_id"], "inner")
+    return _judged_requests(requests).where(F.size("reasons") == 0).drop("reasons")
 
 
 def rejected_requests(requests: DataFrame) -> DataFrame:

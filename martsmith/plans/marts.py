@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.numeric import round_ratio
 from martsmith.functions.text import prefixed_label
-from martsmith.operators.joins import lookup_join
 from martsmith.operators.keys import ranked_within
 from martsmith.operators.windows import period_growth, quartile_tile
 
@@ -183,6 +182,16 @@ FORECASTING_BASE_COLUMNS = [
 ]
 
 
+def with_store_features(sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
+    """Weekly sales with their store's type and size and the features of the same store and date, NULL where unknown."""
+    feats = features.select(
+        "store_id", F.col("feature_date").alias("sales_date"), "temperature", "fuel_price",
+        *[f"markdown_{k}" for k in range(1, 6)], "cpi", "unemployment_rate",
+    )
+    with_store = sales.join(stores.select("store_id", "store_type", "store_size"), ["store_id"], "left")
+    return with_store.join(feats, ["store_id", "sales_date"], "left")
+
+
 def forecasting_base(weekly_sales: DataFrame, stores: DataFrame, features: DataFrame) -> DataFrame:
     """Train weekly sales with an amount, left-joined to store attributes and same-date features.
 
@@ -190,12 +199,7 @@ def forecasting_base(weekly_sales: DataFrame, stores: DataFrame, features: DataF
     Stores and features are unique on their join keys, so no row is multiplied.
     """
     sales = weekly_sales.where((F.col("dataset_split") == "train") & F.col("weekly_sales_amount").isNotNull())
-    feats = features.select(
-        "store_id", F.col("feature_date").alias("sales_date"), "temperature", "fuel_price",
-        *[f"markdown_{k}" for k in range(1, 6)], "cpi", "unemployment_rate",
-    )
-    with_store = lookup_join(sales, stores.select("store_id", "store_type", "store_size"), ["store_id"], "left")
-    joined = lookup_join(with_store, feats, ["store_id", "sales_date"], "left")
+    joined = with_store_features(sales, stores, features)
     amount = F.col("weekly_sales_amount").cast("decimal(16,2)")
     return joined.select(
         F.col("sales_date").alias("date"),

@@ -2,10 +2,8 @@
 
 ``RetailWarehouse`` wires the pure ``DataFrame -> DataFrame`` functions of the
 cleaning, staging, warehouse and mart modules. Each layer is built once per
-instance. The cleaned invoice lines, the staged tables, the keyed dimensions and
-the fact are materialised in the session's checkpoint folder, as the refresh job writes them to
-files and tables: the dimensions, the fact, the marts and the forecasting base all
-reread them.
+instance and materialised in the session's checkpoint folder, as later layers, reports
+and published copies all reread it.
 """
 
 from __future__ import annotations
@@ -40,27 +38,27 @@ class RetailWarehouse:
 
     @cached_property
     def clean_weekly_train(self) -> DataFrame:
-        return cleaning.clean_weekly_train(self.raw("weekly_sales_train"))
+        return self._keep(cleaning.clean_weekly_train(self.raw("weekly_sales_train")))
 
     @cached_property
     def clean_weekly_test(self) -> DataFrame:
-        return cleaning.clean_weekly_test(self.raw("weekly_sales_test"))
+        return self._keep(cleaning.clean_weekly_test(self.raw("weekly_sales_test")))
 
     @cached_property
     def clean_stores(self) -> DataFrame:
-        return cleaning.clean_stores(self.raw("stores"))
+        return self._keep(cleaning.clean_stores(self.raw("stores")))
 
     @cached_property
     def clean_store_features(self) -> DataFrame:
-        return cleaning.clean_store_features(self.raw("store_features"))
+        return self._keep(cleaning.clean_store_features(self.raw("store_features")))
 
     @cached_property
     def model_ready_train(self) -> DataFrame:
-        return cleaning.model_ready(self.clean_weekly_train, self.clean_stores, self.clean_store_features)
+        return self._keep(cleaning.model_ready(self.clean_weekly_train, self.clean_stores, self.clean_store_features))
 
     @cached_property
     def model_ready_test(self) -> DataFrame:
-        return cleaning.model_ready(self.clean_weekly_test, self.clean_stores, self.clean_store_features)
+        return self._keep(cleaning.model_ready(self.clean_weekly_test, self.clean_stores, self.clean_store_features))
 
     # staging
     @cached_property
@@ -73,7 +71,7 @@ class RetailWarehouse:
 
     @cached_property
     def stg_stores(self) -> DataFrame:
-        return staging.stage_stores(self.clean_stores)
+        return self._keep(staging.stage_stores(self.clean_stores))
 
     @cached_property
     def stg_features(self) -> DataFrame:
@@ -105,20 +103,20 @@ class RetailWarehouse:
     # marts
     @cached_property
     def sales_overview(self) -> DataFrame:
-        return marts.sales_overview(self.fact_sales, self.dim_date)
+        return self._keep(marts.sales_overview(self.fact_sales, self.dim_date))
 
     @cached_property
     def product_performance(self) -> DataFrame:
-        return marts.product_performance(self.fact_sales, self.dim_product)
+        return self._keep(marts.product_performance(self.fact_sales, self.dim_product))
 
     @cached_property
     def customer_performance(self) -> DataFrame:
-        return marts.customer_performance(self.fact_sales, self.dim_customer, self.dim_date)
+        return self._keep(marts.customer_performance(self.fact_sales, self.dim_customer, self.dim_date))
 
     @cached_property
     def store_performance(self) -> DataFrame:
-        return marts.store_performance(self.fact_sales, self.dim_store, self.dim_date)
+        return self._keep(marts.store_performance(self.fact_sales, self.dim_store, self.dim_date))
 
     @cached_property
     def forecasting_base(self) -> DataFrame:
-        return marts.forecasting_base(self.stg_weekly_sales, self.stg_stores, self.stg_features)
+        return self._keep(marts.forecasting_base(self.stg_weekly_sales, self.stg_stores, self.stg_features))

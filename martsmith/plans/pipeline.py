@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martsmith.operators.quality import DataQualityError, check_key, missing_cell_count, null_cell_count, row_counts
+from martsmith.operators.quality import DataQualityError, missing_cell_count, null_cell_count, row_counts
 from martsmith.plans import cleaning, forecasting, marts, quality, staging, warehouse
 from martsmith.session import reliable_checkpoint
 from martsmith.sources.catalog import ensure_layer, table_replace
@@ -160,40 +160,29 @@ def warehouse_from(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return dims
 
 
-def build_warehouse_layer(spark: SparkSession, root: str, layers: Layers = Layers(), strict: bool = True) -> DataFrame:
-    """Rebuild the dimensions, then the fact, enforcing 5 primary, 4 unique and 4 foreign keys.
+def build_warehouse_layer(spark: SparkSession, root: str, layers: Layers = Layers(), strict: bool = False) -> DataFrame:
+    """Rebuild the dimensions, then the fact; row count and key violations per table.
 
-    Each dimension is checked before it is published; the fact is built from the
-    published dimensions and published only when its keys and foreign keys hold. In
-    strict mode a broken key raises ``DataQualityError`` and nothing further is written.
+    Checks 5 primary, 5 unique and 4 foreign keys. Rows that break one stay in their table and are
+    listed in ``broken_keys``. In strict mode any violation then raises ``DataQualityError``.
     """
     ensure_layer(spark, layers.warehouse)
     staged = {n: spark.table(_table(layers.staging, n)) for n in STAGING_TABLES}
-    published: dict[str, DataFrame] = {}
-    for name, dim in warehouse_from(staged).items():
-        dim = reliable_checkpoint(dim)
-        enforce_keys({name: dim}, strict)
-        published[name] = _write_table(dim, layers.warehouse, name, root)
-    fact = reliable_checkpoint(warehouse.fact_sales(
+    published = {name: _write_table(dim, layers.warehouse, name, root) for name, dim in warehouse_from(staged).items()}
+    fact = warehouse.fact_sales(
         staged["stg_online_retail_transactions"], staged["stg_walmart_sales"], published["dim_product"],
         published["dim_customer"], published["dim_store"],
-    ))
-    enforce_keys({"fact_sales": fact}, strict)
-    quality.check_fact_foreign_keys({**published, "fact_sales": fact}, strict=strict)
+    )
     published["fact_sales"] = _write_table(fact, layers.warehouse, "fact_sales", root)
-    return row_counts(published)
-
-
-def enforce_keys(tables: dict[str, DataFrame], strict: bool) -> DataFrame:
-    """Check the declared primary and unique keys of the given warehouse tables."""
-    parts = [check_key(tables[t], t, cols, kind, nulls)
-             for t, kind, cols, nulls in quality.WAREHOUSE_KEYS if t in tables]
-    result = reduce(DataFrame.unionByName, parts)
+    _write_table(quality.rows_breaking_keys(published), layers.warehouse, "broken_keys", root)
+    keys = quality.check_warehouse_keys(published).select("table_name", "violations")
+    links = quality.check_fact_foreign_keys(published).select("table_name", F.col("orphans").alias("violations"))
+    violations = reliable_checkpoint(keys.unionByName(links).groupBy("table_name").agg(F.sum("violations").alias("violations")))
     if strict:
-        broken = result.where("violations > 0").collect()
+        broken = violations.where("violations > 0").collect()
         if broken:
             raise DataQualityError(f"broken warehouse keys: {[r.asDict() for r in broken]}")
-    return result
+    return row_counts(published).join(violations, "table_name").select("table_name", "row_count", "violations")
 
 
 # ---------------------------------------------------------------- marts
@@ -258,18 +247,18 @@ def layer_copy_models(
 # ---------------------------------------------------------------- end to end
 
 def warehouse_full_refresh(
-    spark: SparkSession, source_dir: str, root: str, layers: Layers = Layers(), strict: bool = True
+    spark: SparkSession, source_dir: str, root: str, layers: Layers = Layers(), strict: bool = False
 ) -> DataFrame:
     """Clean, land, stage, build the warehouse, publish marts and train the linear forecaster.
 
-    Steps run in order and the first failure stops the run. Returns the row count of
+    Steps run in order and the first failure stops the run; broken keys are one only in strict mode. Returns the row count of
     every staging, warehouse and mart table written.
     """
     processed = f"{root}/processed"
     clean_all_sources(spark, source_dir, processed)
     land_clean_files(spark, processed, root, layers)
     staging_counts = build_staging_layer(spark, root, layers)
-    warehouse_counts = build_warehouse_layer(spark, root, layers, strict=strict)
+    warehouse_counts = build_warehouse_layer(spark, root, layers, strict=strict).drop("violations")
     staged = {n: spark.table(_table(layers.staging, n)) for n in STAGING_TABLES}
     wh = {n: spark.table(_table(layers.warehouse, n)) for n in WAREHOUSE_TABLES}
     mart_counts = publish_marts(spark, wh, staged, root, layers)

@@ -18,6 +18,8 @@ from martsmith.operators.quality import (
     check_foreign_key,
     check_key,
     check_table,
+    rows_breaking_key,
+    rows_without_member,
     run_checks,
 )
 from martsmith.plans.staging import INVOICE_SOURCE, WEEKLY_SOURCE
@@ -122,6 +124,20 @@ def check_fact_foreign_keys(tables: Mapping[str, DataFrame], strict: bool = Fals
     return result
 
 
+def rows_breaking_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every row that breaks a primary, unique or foreign key, as JSON, with its table and the key's name.
+
+    A row that breaks several keys is listed for each.
+    """
+    found = [(t, f"{kind}:{','.join(cols)}", rows_breaking_key(tables[t], cols, kind, nulls))
+             for t, kind, cols, nulls in WAREHOUSE_KEYS]
+    found += [("fact_sales", f"foreign:{col}", rows_without_member(tables["fact_sales"], col, tables[dim]))
+              for col, dim in FACT_FOREIGN_KEYS]
+    return reduce(DataFrame.unionByName, [
+        rows.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_name"), F.to_json(F.struct("*")).alias("row"))
+        for table, key, rows in found])
+
+
 def flag_matches(sales: DataFrame, features: DataFrame) -> DataFrame:
     """Every sales row with the holiday flag of the same store's and date's features, NULL without any."""
     flags = features.select("store", "date", F.col("isholiday").alias("feature_isholiday"), F.lit(True).alias("matched"))

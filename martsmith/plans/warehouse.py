@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from martsmith.functions.dates import date_attributes, date_key
 from martsmith.functions.text import prefixed_label
-from martsmith.operators.joins import lookup_join
 from martsmith.operators.keys import hashed_keys, ordered_keys
 from martsmith.operators.sets import with_fallback_member
 from martsmith.plans.staging import INVOICE_SOURCE, WEEKLY_SOURCE
+from martsmith.session import reliable_checkpoint
 
 UNKNOWN_CUSTOMER = "UNKNOWN"
 ONLINE_CHANNEL = "ONLINE_CHANNEL"
@@ -149,10 +149,9 @@ def fact_rows(
     """Fact rows of both sources with their dimension keys, before numbering.
 
     Lookups are inner equi-joins within a source; the fallback members' keys are
-    joined on the source label from one-row tables. Each dimension is broadcast only
-    after its row count is checked (``lookup_join``); a larger one falls back to a
-    shuffled join whose skewed partitions (a best-selling code, a wholesale customer)
-    adaptive execution splits.
+    joined on the source label from one-row tables. Spark picks each join from the
+    dimension's size; where it shuffles, adaptive execution splits the partitions of a
+    best-selling code or a wholesale customer.
     """
     online_store = _member_key(stores, "store_key", "store_reference", ONLINE_CHANNEL, INVOICE_SOURCE)
     unknown_customer = _member_key(customers, "customer_key", "customer_reference", UNKNOWN_CUSTOMER, WEEKLY_SOURCE)
@@ -163,9 +162,9 @@ def fact_rows(
     invoice_customers = customers.where(F.col("source_system") == INVOICE_SOURCE).select(
         "customer_id", "country", "customer_key"
     )
-    with_product = lookup_join(transactions, invoice_products, ["stock_code"])
     invoice = (
-        lookup_join(with_product, invoice_customers, ["customer_id", "country"])
+        transactions.join(invoice_products, ["stock_code"])
+        .join(invoice_customers, ["customer_id", "country"])
         .join(online_store, ["source_system"], "inner")
         .select(
             F.col("transaction_line_id").alias("source_record_id"),
@@ -192,7 +191,8 @@ def fact_rows(
     amount = F.col("weekly_sales_amount")
     train = weekly_sales.where(F.col("dataset_split") == "train")
     weekly = (
-        lookup_join(lookup_join(train, weekly_products, ["department_id"]), weekly_stores, ["store_id"])
+        train.join(weekly_products, ["department_id"])
+        .join(weekly_stores, ["store_id"])
         .join(unknown_customer, ["source_system"], "inner")
         .select(
             F.col("walmart_sales_id").alias("source_record_id"),
@@ -223,8 +223,11 @@ def fact_sales(
     customers: DataFrame,
     stores: DataFrame,
 ) -> DataFrame:
-    """The mixed-grain sales fact, numbered 1..N by source system then record id."""
-    rows = fact_rows(transactions, weekly_sales, products, customers, stores)
+    """The mixed-grain sales fact, numbered 1..N by source system then record id.
+
+    The joined rows are stored, as numbering reads them twice.
+    """
+    rows = reliable_checkpoint(fact_rows(transactions, weekly_sales, products, customers, stores))
     keyed = hashed_keys(rows, "source_system", "source_record_id", "sales_key")
     return keyed.select(*FACT_COLUMNS)
 

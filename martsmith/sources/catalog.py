@@ -27,6 +27,15 @@ def table_replace(df: DataFrame, layer: str, name: str, path: str | None = None)
     return full
 
 
+def table_append(df: DataFrame, layer: str, name: str, path: str) -> None:
+    """Adds rows to the Parquet files at ``path`` and shows them all as the table ``layer.name``."""
+    spark = df.sparkSession
+    ensure_layer(spark, layer)
+    df.write.mode("append").parquet(path)
+    spark.sql(f"DROP TABLE IF EXISTS `{layer}`.`{name}`")  # an external table keeps its files
+    spark.catalog.createTable(f"{layer}.{name}", path=path, source="parquet")
+
+
 def view_publish(df: DataFrame, name: str) -> str:
     """Create or replace a temporary view over ``df`` (re-evaluated on every read)."""
     df.createOrReplaceTempView(name)

@@ -173,17 +173,3 @@ def test_markdowns_floor_and_malformed_rows(spark):
     staged = staging.stage_features(cleaning.clean_store_features(raw)).collect()
     assert len(staged) == 1
     assert (staged[0].markdown_1, staged[0].markdown_2) == (Decimal("0.00"), Decimal("0.00"))
-
-
-def test_lookup_join_paths_agree(spark):
-    from martsmith.operators.joins import lookup_join
-
-    # One hot key holds most rows, as a best-selling product would.
-    rows = spark.range(0, 5000).select((F.when(F.col("id") % 10 < 7, 1).otherwise(F.col("id") % 50)).alias("k"),
-                                       F.col("id"))
-    dim = spark.range(0, 40).select(F.col("id").alias("k"), (F.col("id") * 100).alias("v"))
-    small = lookup_join(rows, dim, ["k"])
-    shuffled = lookup_join(rows, dim, ["k"], max_broadcast_rows=0)
-    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
-    assert small.count() == shuffled.count()
-    assert small.exceptAll(shuffled).count() == 0

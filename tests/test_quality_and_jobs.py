@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from martsmith.operators.quality import (
@@ -13,6 +14,8 @@ from martsmith.operators.quality import (
     check_table,
     profile_duplicate_rows,
     profile_missing_cells,
+    rows_breaking_key,
+    rows_without_member,
 )
 from martsmith.plans import pipeline
 from martsmith.sources.files import csv_scan_text, csv_sink, normalize_name
@@ -71,17 +74,50 @@ def test_refresh_jobs_laws_and_strict_keys(spark, tmp_path):
     staged = {r.table_name: r.row_count for r in pipeline.build_staging_layer(spark, root).collect()}
     again = {r.table_name: r.row_count for r in pipeline.build_staging_layer(spark, root).collect()}
     assert staged == again and set(staged) == set(pipeline.STAGING_TABLES)
-    try:
-        pipeline.build_warehouse_layer(spark, root)
-    except DataQualityError as err:
-        assert "source_record_id" in str(err)
-    else:
-        raise AssertionError("case-only repeated lines share ids, so the strict build must fail")
-    counts = {r.table_name: r.row_count for r in pipeline.build_warehouse_layer(spark, root, strict=False).collect()}
+    with pytest.raises(DataQualityError, match="fact_sales"):  # case-only repeated lines share ids
+        pipeline.build_warehouse_layer(spark, root, strict=True)
+    counts = {r.table_name: r for r in pipeline.build_warehouse_layer(spark, root).collect()}
     assert set(counts) == set(pipeline.WAREHOUSE_TABLES)
+    assert {t for t, r in counts.items() if r.violations} == {"fact_sales"}
+    assert counts["fact_sales"].row_count == spark.table("warehouse.fact_sales").count()
+    ids = spark.table("warehouse.fact_sales").groupBy("source_system", "source_record_id").count().where("count > 1")
+    assert counts["fact_sales"].violations == ids.count()
+    broken = spark.table("warehouse.broken_keys")
+    assert [r.key_name for r in broken.select("key_name").distinct().collect()] == ["unique:source_system,source_record_id"]
+    assert broken.count() == ids.agg(F.sum("count")).first()[0]
     assert os.path.isdir(f"{root}/tables/warehouse/fact_sales")
 
 
+def test_full_refresh_reaches_marts_and_model(spark, tmp_path):
+    root = str(tmp_path / "refresh")
+    counts = {r.table_name: r.row_count for r in pipeline.warehouse_full_refresh(spark, data_dir("sf0.001"), root).collect()}
+    assert set(counts) == {*pipeline.STAGING_TABLES, *pipeline.WAREHOUSE_TABLES, *pipeline.MART_TABLES}
+    assert os.path.isdir(f"{root}/models/linear/model")
+
+
+def test_rows_that_break_keys(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "x"), (2, "a")], "k int, v string")
+    assert sorted(r.v for r in rows_breaking_key(rows, ["k"], "primary").collect()) == ["a", "b", "x"]
+    assert sorted(r.v for r in rows_breaking_key(rows, ["k"], "unique").collect()) == ["a", "b"]
+    members = spark.createDataFrame([(2,)], "k int")
+    assert sorted(r.v for r in rows_without_member(rows, "k", members).collect()) == ["a", "b"]
+
+
+def test_queries_write_the_tables_of_their_own_folder(spark):
+    from martsmith import datasets
+    from martsmith.session import output_root
+
+    counts = {}
+    for name in ("sf0.001", "odd"):
+        source = data_dir(name)
+        counts[name] = datasets.stage_stores(spark, source).count()
+        assert spark.table("staging.stg_walmart_stores").count() == counts[name]
+        datasets.clean_stores(spark, source)
+    for name, rows in counts.items():
+        written = f"{output_root(spark, data_dir(name))}/tables/staging/stg_walmart_stores"
+        assert spark.read.parquet(written).count() == rows
+
+
 def test_landing_an_empty_folder_fails(spark, tmp_path):
     empty = tmp_path / "empty"
     empty.mkdir()

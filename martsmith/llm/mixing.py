@@ -78,9 +78,11 @@ def mix_plan(docs: DataFrame, max_repeats: float | None = 2.0, min_entropy: floa
     shares = blocks.groupBy("source").agg(F.sum("words").alias("words")).where("words > 0")
     # At most 4,096 classes of sources of about the same size, however many sources there are.
     size = F.floor(F.log2("words") * 64)
-    classes = shares.groupBy(size.alias("size")).agg(F.avg("words").alias("words"), F.count("*").alias("sources")).collect()
-    words = np.array([float(c["words"]) for c in classes])
-    sources = np.array([float(c["sources"]) for c in classes])
+    classes = shares.groupBy(size.alias("size")).agg(
+        F.avg("words"), F.min("words"), F.max("words"), F.count("*")).collect()
+    # The exact extremes weigh nothing, but limit the repeats and set the total, so that no source is cut short.
+    words = np.array([float(c[i]) for i in (1, 2, 3) for c in classes])
+    sources = np.array([float(c[4]) for c in classes] + [0.0] * 2 * len(classes))
     exponent = temperature_exponent(words, sources, max_repeats, min_entropy)
     norm = float((sources * words**exponent).sum())
     total = float(total_words) if total_words else float((words ** (1 - exponent)).max(initial=0.0) * norm)

@@ -1,8 +1,9 @@
-"""Exact BM25 search with inverted indexes and block-max WAND pruning.
+"""Exact BM25 search with inverted indexes and block-max pruning of common terms.
 
 Every task indexes the documents it reads, shard by shard: terms with their documents and scores, and
-for each block of neighbouring documents the largest score of each term. A query looks into a block only if
-the largest scores there, added up over its terms, reach the k-th best score found so far.
+for each block of neighbouring documents the largest score of each common term. A query's rare terms are scored in
+full. Its common terms are scored in a block only if their largest scores there, added to the best score
+from rare terms, reach the k-th best score found so far.
 Term weights and lengths are those of the whole collection, so the merged lists are exact.
 """
 

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import (
-    bpe, chat_format, fertility, html_text, language_id, mixing, quality_model, search, simhash, url_filter,
+    bpe, chat_format, fertility, html_text, importance, language_id, mixing, personal_data, quality_model, search,
+    simhash, url_filter, vector_codes,
 )
+from martsmith.session import reliable_checkpoint
 
 RULES = (
     url_filter.HostRule("com", "/", "allow"),
@@ -93,3 +95,27 @@ def document_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Number of tokens and digests of the ids and the decoded text of every document."""
     vocabulary = vocabulary_file("word_bpe_49k.json").decode()
     return bpe.encoding_digests(table(spark, source_dir, "documents").select("doc_id", "text"), vocabulary)
+
+
+def embedding_codes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Four-byte code and squared error of every vector, with the error of its label and the codebooks' digest."""
+    vectors = table(spark, source_dir, "embeddings").select("vec_id", "embedding", "label")
+    codes, books = vector_codes.compress_vectors(vectors)
+    codes = reliable_checkpoint(codes)
+    by_label = reliable_checkpoint(codes.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error")))
+    return codes.join(by_label, codes["label"].eqNullSafe(by_label["of_label"])).select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with its likeness to the benchmark texts; a twentieth of the longer ones is drawn and ranked."""
+    return importance.resample_to_target(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"))
+
+
+def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal data in every document: spans of each base kind counted, and all spans listed."""
+    found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
+    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in personal_data.BASE_PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+                        personal_data.span_list(F.col("spans")).alias("spans"))

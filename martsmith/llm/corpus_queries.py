@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.llm import (
@@ -115,7 +115,9 @@ def benchmark_like_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data in every document: spans of each base kind counted, and all spans listed."""
     found = personal_data.find_personal_data(table(spark, source_dir, "documents"))
-    counts = [F.size(F.filter("base", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in personal_data.BASE_PATTERNS]
-    return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(count, personal_data.BASE_PATTERNS), F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))

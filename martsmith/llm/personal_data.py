@@ -33,14 +33,14 @@ GIVEN_NAMES = ("Alexander|Andrea|Anna|Antonio|Carlos|Carmen|Charles|Christian|Cl
                "María|Marie|Martin|Mary|Michael|Miguel|Nicole|Patricia|Paul|Peter|Pierre|Richard|Robert|Sabine|Sarah|"
                "Sophie|Stefan|Susan|Thomas|Ursula|William|Wolfgang")
 TITLES = "Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Señor|Señora|Sr|Sra|Madame|Mme|Monsieur"
-#: Looser patterns, tried together from left to right.
-PROPOSALS = "|".join([
-    r"(?<![0-9A-Za-z])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9A-Za-z])",
-    r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
-    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]{2,63}){1,4}",
-    rf"\b(?:(?:{TITLES})\.? )?(?:{GIVEN_NAMES}) [A-ZÀ-Þ][a-zß-ÿ]{{2,30}}\b",
-    rf"\b(?:{TITLES})\.? [A-ZÀ-Þ][a-zß-ÿ]{{2,30}}(?: [A-ZÀ-Þ][a-zß-ÿ]{{2,30}})?\b",
-])
+#: Looser patterns. They are tried from upper-case letters, digits and signs alone, as most of a text is none of these.
+PROPOSALS = {
+    "email": r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64} ?[\[(]at[\])] ?[A-Za-z0-9-]{1,63}(?: ?(?:[\[(]dot[\])]|\.) ?[A-Za-z0-9-]{2,63}){1,4}",
+    "card": r"(?<![0-9A-Za-z+])(?:[0-9]{4}[ -]?){3}[0-9]{1,7}(?![0-9A-Za-z])",
+    "phone": r"\+[0-9]{1,3}[ -]?\(?[0-9]{2,4}\)?[ -]?[0-9]{3,4}[ -]?[0-9]{3,4}(?![0-9])",
+    "name": (rf"(?=[A-Z])(?<![\p{{L}}0-9])(?:(?:{TITLES})\.? [A-ZÀ-Þ][a-zß-ÿ]{{2,30}}(?: [A-ZÀ-Þ][a-zß-ÿ]{{2,30}})?"
+             rf"|(?:{GIVEN_NAMES}) [A-ZÀ-Þ][a-zß-ÿ]{{2,30}})(?![\p{{L}}0-9])"),
+}
 LAST_LABELS = "com|org|net|edu|gov|info|io|de|fr|es|it|uk|us|eu|ch|at|nl|be|pl|pt|br|mx|ca|au|jp|cn|in"
 #: Words that announce personal data, and words that announce other numbers and names.
 CUES = (r"(?i)\b(?:e-?mail|mail|write|contact|call|phone|tel|telephone|mobile|fax|card|visa|mastercard|payment|login|"
@@ -74,16 +74,24 @@ def _valid(kind: Column, value: Column) -> Column:
             .otherwise(True))
 
 
-def _matches(text: Column, kind: str, pattern: str) -> Column:
-    """All matches of a pattern with the length and the ends of the text before each.
+def _may_match(text: Column, kind: str, proposal: bool) -> Column:
+    """A quick look for the signs without which a kind's pattern can't match."""
+    if kind == "email":
+        return F.contains(text, F.lit("at)")) | F.contains(text, F.lit("at]")) if proposal else F.contains(text, F.lit("@"))
+    if kind == "phone":
+        return F.contains(text, F.lit("+"))
+    return F.lit(True) if kind == "name" else text.rlike("[0-9]")
+
+
+def _places(text: Column, rule: str, pattern: str) -> Column:
+    """The matches in column ``rule`` with the length and the ends of the text before each.
 
     The last element has no value; it holds what follows the last match.
     """
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("value"))
-    found = F.transform(pieces, lambda m, i: F.struct(
-        F.lit(kind).alias("rule"), i.alias("place"), F.length(m["before"]).alias("gap"), F.left(m["before"], F.lit(1)).alias("after"),
-        F.right(m["before"], F.lit(32)).alias("before"), m["value"].alias("value")))
-    return F.filter(found, lambda m: m["value"].isNotNull() | (m["place"] > 0))
+    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("before"), F.col(rule).alias("value"))
+    return F.when(F.size(rule) > 0, F.transform(pieces, lambda m, i: F.struct(
+        F.lit(rule).alias("rule"), i.alias("place"), F.length(m["before"]).alias("gap"), F.left(m["before"], F.lit(1)).alias("after"),
+        F.right(m["before"], F.lit(32)).alias("before"), m["value"].alias("value"))))
 
 
 def find_matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -91,21 +99,20 @@ def find_matches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
     Stored, so that ``row`` tells repeated documents apart whatever is computed again later.
     """
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    patterns = {**BASE_PATTERNS, "proposal": PROPOSALS}
-    found = reliable_checkpoint(
-        docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"),
-                    F.concat(*[_matches(text, kind, pattern) for kind, pattern in patterns.items()]).alias("m"))
-        .select("doc_id", "row", F.explode_outer("m").alias("m")).select("doc_id", "row", "m.*"))
+    text = F.col("text")
+    rules = {f"base {k}": (k, False, p) for k, p in BASE_PATTERNS.items()} | {f"more {k}": (k, True, p) for k, p in PROPOSALS.items()}
+    none = F.array().cast("array<string>")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    matched = texts.select("*", *[F.when(_may_match(text, kind, more), F.regexp_extract_all(text, F.lit(p), F.lit(0))).otherwise(none).alias(rule)
+                                  for rule, (kind, more, p) in rules.items()])
+    places = F.flatten(F.array_compact(F.array(*[_places(text, rule, p) for rule, (_, _, p) in rules.items()])))
+    found = reliable_checkpoint(matched.select("doc_id", "row", F.explode_outer(places).alias("m")).select("doc_id", "row", "m.*"))
     by_rule = Window.partitionBy("row", "rule").orderBy("place")
-    value = F.col("value")
-    kind = (F.when(F.col("rule") != "proposal", F.col("rule")).when(value.startswith("+"), "phone")
-            .when(value.rlike("^[0-9 -]+$"), "card").when(value.rlike(r"[\[(]at[\])]"), "email").when(value.isNotNull(), "name"))
     return (found.withColumn("end", F.sum(F.col("gap") + F.coalesce(F.length("value"), F.lit(0))).over(by_rule))
             .withColumn("after", F.lead("after").over(by_rule))
             .where("value is not null or place is null")
-            .withColumns({"start": F.col("end") - F.length("value"), "kind": kind})
-            .withColumn("valid", F.coalesce(_valid(F.col("kind"), value), F.lit(False))))
+            .withColumns({"start": F.col("end") - F.length("value"), "kind": F.substring("rule", 6, 9), "proposal": F.col("rule").startswith("more")})
+            .withColumn("valid", F.coalesce(_valid(F.col("kind"), F.col("value")), F.lit(False))))
 
 
 def _votes() -> list[Column]:
@@ -196,12 +203,12 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         weights, intercept = model
         worth = F.aggregate(F.zip_with(_features(), F.array(*map(F.lit, weights)), lambda x, w: x * w), F.lit(intercept), lambda a, b: a + b)
         accepted = worth > 0
-    base = (F.col("rule") != "proposal") & F.col("valid")
+    base = ~F.col("proposal") & F.col("valid")
     earlier, later = (Window.partitionBy("row").orderBy(o) for o in (F.col("start").asc(), F.col("start").desc()))
     clear = (F.coalesce(F.max(F.when(base, F.col("end"))).over(earlier) <= F.col("start"), F.lit(True))
              & F.coalesce(F.min(F.when(base, F.col("start"))).over(later) >= F.col("end"), F.lit(True)))
     span = F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")).alias("order"), "end", "kind")
-    sure = judged.withColumn("base", base).withColumn("more", (F.col("rule") == "proposal") & F.col("valid") & accepted & clear)
+    sure = judged.withColumn("base", base).withColumn("more", F.col("proposal") & F.col("valid") & accepted & clear)
     return (sure.groupBy("row", "doc_id").agg(
         F.array_sort(F.collect_list(F.when(F.col("base"), span))).alias("base"),
         F.array_sort(F.collect_list(F.when(F.col("base") | F.col("more"), span))).alias("spans")).drop("row"))

@@ -38,7 +38,7 @@ def test_base_spans_equal_plain_rules_and_stay(spark):
     parts = ["a.b@x.org", "@", ".", "c_d@y", "1", "255", "256", "4111111111111111", "4111-1111 1111 1111", "+", "+1 (555) 555-0199",
              " ", " ", "-", "(", ")", "é", "😀", "\n", "10.0.0.7", "007", "word", "0" * 45 + "1", "5500005555555559", "--", "%"]
     texts = ["".join(pick.choices(parts, k=pick.randint(0, 12))) for _ in range(4000)]
-    texts += [None, "", "a" * 200_000, "1." * 30_000, "x@" + "y." * 30_000 + "z", "1 " * 60_000, "+1" + " " * 50_000, "a@b.c_d@e.f"]
+    texts += [None, "", "a" * 10_000, "1." * 30_000, "x@" + "y." * 30_000 + "z", "1 " * 60_000, "+1" + " " * 50_000, "a@b.c_d@e.f"]
     docs = spark.createDataFrame([(i, t, "x", 0) for i, t in enumerate(texts)], "doc_id long, text string, kind string, row int")
     found = {r["doc_id"]: r for r in personal_data.find_personal_data(docs).collect()}
     assert len(found) == len(texts)

@@ -9,16 +9,21 @@ from those tables and returns a DataFrame; the jobs also write their outputs und
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martsmith.operators.quality import profile_duplicate_rows as _profile_duplicates
 from martsmith.operators.quality import profile_missing_cells as _profile_missing
 from martsmith.operators.quality import row_counts
-from martsmith.plans import approximate, forecasting, insights, kpis, marts, measures, pipeline, quality, reports
+from martsmith.plans import (
+    approximate, cleaning, forecasting, incremental, insights, kpis, marts, measures, pipeline, product_names, quality, reports,
+    returns, staging,
+)
 from martsmith.plans.model import RetailWarehouse
 from martsmith.session import output_root, reliable_checkpoint
-from martsmith.sources.catalog import table_append, table_replace
+from martsmith.sources.catalog import ensure_layer, table_append, table_replace
 from martsmith.sources.files import csv_sink
 from martsmith.sources.raw import RAW_TABLES, read_raw
 from martsmith.streaming import invoices
@@ -558,8 +563,6 @@ def stream_monthly_invoice_sales(spark: SparkSession, source_dir: str) -> DataFr
 
 def returns_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cancelled invoice lines per month with returned units and value."""
-    from martsmith.plans import cleaning
-
     return kpis.returns_by_month(cleaning.distinct_invoice_lines(read_raw(spark, source_dir, "invoice_lines")))
 
 
@@ -581,6 +584,41 @@ def check_model_ready_consistency(spark: SparkSession, source_dir: str) -> DataF
     return quality.flag_consistency(matches)
 
 
+# ---------------------------------------------------------------- loads, returns and product names
+
+def load_sales_incrementally(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Loads an empty warehouse year by year; new rows, new members and renamed products of each load.
+
+    The loaded warehouse lies in a new folder under ``incremental`` and is shown as the views
+    ``incremental.fact_sales`` and ``incremental.dim_product``.
+    """
+    w = _w(spark, source_dir)
+    root = f"{output_root(spark, source_dir)}/incremental/{uuid.uuid4().hex}"
+    for year in incremental.years_with_sales(w.stg_transactions, w.stg_weekly_sales, w.stg_stores):
+        incremental.load_year(w.stg_transactions, w.stg_weekly_sales, w.stg_stores, year, root)
+    ensure_layer(spark, "incremental")
+    for name in ("fact_sales", "dim_product"):
+        spark.sql(f"CREATE OR REPLACE VIEW incremental.{name} AS SELECT * FROM parquet.`{root}/{name}`")
+    return incremental.load_report(spark, root)
+
+
+def match_returns_to_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of cancelled invoices with the purchase each came from; unmatched units are listed without one."""
+    cancelled = cleaning.invoice_lines_from_distinct(cleaning.distinct_invoice_lines(read_raw(spark, source_dir, "invoice_lines")), returned=True)
+    return returns.match_returns(_w(spark, source_dir).stg_transactions, reliable_checkpoint(staging.stage_transactions(cancelled)))
+
+
+def dim_product_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every name a product has had, with its period and sales."""
+    history = reliable_checkpoint(product_names.product_history(_w(spark, source_dir).stg_transactions))
+    return _write_table(spark, source_dir, "warehouse", "dim_product_history", history)
+
+
+def find_similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products whose name another product has too, or nearly so."""
+    return product_names.similar_products(_w(spark, source_dir).dim_product)
+
+
 # ---------------------------------------------------------------- insights
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:

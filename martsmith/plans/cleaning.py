@@ -95,13 +95,19 @@ def invoice_parsed() -> dict[str, Column]:
     }
 
 
-def invoice_lines_from_distinct(distinct: DataFrame) -> DataFrame:
-    """Valid, non-cancelled sales from de-duplicated invoice lines with parsed fields."""
+def invoice_lines_from_distinct(distinct: DataFrame, returned: bool = False) -> DataFrame:
+    """Valid, non-cancelled sales from de-duplicated invoice lines with parsed fields.
+
+    With ``returned``, the valid lines of cancelled invoices instead, with the units returned as a positive quantity.
+    """
+    cancelled = F.col("invoice_no").startswith("C")
+    if returned:
+        distinct = distinct.withColumn("_quantity", -F.col("_quantity").cast("long")).withColumn("_quantity", F.col("_quantity").try_cast("int"))
     valid = (
         all_not_null([F.col(c) for c in ("invoice_no", "stock_code", "description", "country", "_ts", "_customer")])
         & (F.col("_quantity") > 0)
         & (F.col("_price") > 0)
-        & ~F.col("invoice_no").startswith("C")
+        & (cancelled if returned else ~cancelled)
     )
     return distinct.where(valid).select(
         F.col("invoice_no"),

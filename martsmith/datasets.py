@@ -18,15 +18,15 @@ from martsmith.operators.quality import profile_duplicate_rows as _profile_dupli
 from martsmith.operators.quality import profile_missing_cells as _profile_missing
 from martsmith.operators.quality import row_counts
 from martsmith.plans import (
-    approximate, cleaning, forecasting, incremental, insights, kpis, marts, measures, pipeline, product_names, quality, reports,
-    returns, staging,
+    approximate, cleaning, forecasting, incremental, insights, kpis, marts, measures, paging, pipeline, product_names, quality,
+    quarantine, reports, returns, staging,
 )
 from martsmith.plans.model import RetailWarehouse
 from martsmith.session import output_root, reliable_checkpoint
 from martsmith.sources.catalog import ensure_layer, table_append, table_replace
 from martsmith.sources.files import csv_sink
 from martsmith.sources.raw import RAW_TABLES, read_raw
-from martsmith.streaming import invoices
+from martsmith.streaming import episodes, invoices
 
 
 # Built warehouses by (application, input folder, fingerprint of the input files).
@@ -158,8 +158,13 @@ def dim_store(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Mixed-grain sales fact with dimension keys and lineage."""
-    return _write_table(spark, source_dir, "warehouse", "fact_sales", _w(spark, source_dir).fact_sales)
+    """Mixed-grain sales fact with dimension keys and lineage.
+
+    Rows that break a primary, unique or foreign key stay, and are listed in ``warehouse.broken_keys``.
+    """
+    w = _w(spark, source_dir)
+    _write_table(spark, source_dir, "warehouse", "broken_keys", quality.rows_breaking_keys(_warehouse_tables(w), ["fact_sales"]))
+    return _write_table(spark, source_dir, "warehouse", "fact_sales", w.fact_sales)
 
 
 # ---------------------------------------------------------------- marts
@@ -378,19 +383,19 @@ def _mart_tables(w: RetailWarehouse) -> dict[str, DataFrame]:
     }
 
 
-def check_staging_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 19 declared data tests on the staging tables."""
-    return quality.run_suite(_staging_tables(_w(spark, source_dir)), quality.STAGING_TESTS)
+def check_staging_tests(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The 19 declared data tests on the staging tables; with ``strict``, a violation is an error."""
+    return quality.run_suite(_staging_tables(_w(spark, source_dir)), quality.STAGING_TESTS, strict)
 
 
-def check_warehouse_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared data tests on the dimensions and the fact."""
-    return quality.run_suite(_warehouse_tables(_w(spark, source_dir)), quality.WAREHOUSE_TESTS)
+def check_warehouse_tests(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The declared data tests on the dimensions and the fact; with ``strict``, a violation is an error."""
+    return quality.run_suite(_warehouse_tables(_w(spark, source_dir)), quality.WAREHOUSE_TESTS, strict)
 
 
-def check_mart_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The declared data tests on the five marts."""
-    return quality.run_suite(_mart_tables(_w(spark, source_dir)), quality.MART_TESTS)
+def check_mart_tests(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
+    """The declared data tests on the five marts; with ``strict``, a violation is an error."""
+    return quality.run_suite(_mart_tables(_w(spark, source_dir)), quality.MART_TESTS, strict)
 
 
 def check_warehouse_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -619,6 +624,62 @@ def find_similar_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return product_names.similar_products(_w(spark, source_dir).dim_product)
 
 
+def quarantine_invoice_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw invoice lines that never reach the warehouse, with all reasons why."""
+    rejected = reliable_checkpoint(quarantine.rejected_invoice_lines(read_raw(spark, source_dir, "invoice_lines")))
+    return _write_table(spark, source_dir, "quarantine", "invoice_lines", rejected)
+
+
+def page_ranked_lists(spark: SparkSession, source_dir: str, page_size: int = paging.LARGEST_PAGE) -> DataFrame:
+    """The whole ranked product and store lists with the page of each row.
+
+    The lists are stored under ``ranked_lists``, where ``paging.read_page`` serves them page by page.
+    """
+    paging.check_page_size(page_size)
+    w = _w(spark, source_dir)
+    path = f"{output_root(spark, source_dir)}/ranked_lists"
+    lists = reliable_checkpoint(paging.ranked_lists(w.product_performance, w.store_performance))
+    paging.store_lists(lists, path)
+    return paging.with_page_numbers(lists, page_size)
+
+
+def report_sales_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, orders and customers by period and market, with all subtotals."""
+    w = _w(spark, source_dir)
+    return reports.sales_matrix(w.fact_sales, w.dim_date, w.dim_customer)
+
+
+def estimate_period_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """About how many different customers bought from one month to another, from stored monthly sketches."""
+    path = f"{output_root(spark, source_dir)}/sketches/monthly_customers"
+    approximate.monthly_customer_sketches(_w(spark, source_dir).stg_transactions).write.mode("overwrite").parquet(path)
+    return approximate.customers_by_period(spark.read.parquet(path))
+
+
+def ml_features_trailing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Recent, yearly and year-ago sales of each store and department before each of its dates."""
+    return forecasting.trailing_features(_w(spark, source_dir).stg_weekly_sales)
+
+
+def report_forecast_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How much the saved forest's error grows when it loses the information in each feature."""
+    return forecasting.forecast_drivers(_w(spark, source_dir).model_ready_train, forest_model_path(spark, source_dir))
+
+
+def buying_episodes(spark: SparkSession, source_dir: str, gap_days: int = 30) -> DataFrame:
+    """Each customer's buying episodes, from the whole table at once."""
+    return episodes.buying_episodes(_w(spark, source_dir).stg_transactions, gap_days)
+
+
+def stream_buying_episodes(spark: SparkSession, source_dir: str, gap_days: int = 30) -> DataFrame:
+    """Each customer's buying episodes, kept current as invoice lines arrive; returns the current ones."""
+    root = f"{output_root(spark, source_dir)}/streams/buying_episodes"
+    query = episodes.stream_episodes(spark, _invoice_files(source_dir), _invoice_stream_schema(spark, source_dir), root,
+                                     f"{root}/_checkpoint", gap_days)
+    query.awaitTermination()
+    return episodes.read_episodes(spark, root)
+
+
 # ---------------------------------------------------------------- insights
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:

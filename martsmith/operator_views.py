@@ -83,8 +83,9 @@ def complete_weekly_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def non_negative_weekly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Cleaned train rows kept by the amount range (>= 0, NULL fails)."""
-    return _w(spark, source_dir).clean_weekly_train.where(F.col("weekly_sales") >= 0)
+    """Raw weekly train rows whose amount is a number of 0 or more; returns and unreadable amounts go."""
+    rows = cleaning.normalize_raw(read_raw(spark, source_dir, "weekly_sales_train"))
+    return rows.withColumn("weekly_sales", cleaning.weekly_parsed(True)["_amount"]).where(F.col("weekly_sales") >= 0)
 
 
 def non_cancelled_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -292,26 +293,26 @@ def order_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- declared tests by kind
 
-def _all_tests(spark: SparkSession, source_dir: str) -> DataFrame:
+def _tests_of_kind(spark: SparkSession, source_dir: str, kind: str) -> DataFrame:
     w = _w(spark, source_dir)
-    return (quality.run_suite(datasets._staging_tables(w), quality.STAGING_TESTS)
-            .unionByName(quality.run_suite(datasets._warehouse_tables(w), quality.WAREHOUSE_TESTS))
-            .unionByName(quality.run_suite(datasets._mart_tables(w), quality.MART_TESTS)))
+    return (quality.run_suite(datasets._staging_tables(w), quality.STAGING_TESTS, kind=kind)
+            .unionByName(quality.run_suite(datasets._warehouse_tables(w), quality.WAREHOUSE_TESTS, kind=kind))
+            .unionByName(quality.run_suite(datasets._mart_tables(w), quality.MART_TESTS, kind=kind)))
 
 
 def not_null_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared not-null test of the staging, warehouse and mart layers."""
-    return _all_tests(spark, source_dir).where(F.col("test") == "not_null")
+    return _tests_of_kind(spark, source_dir, "not_null")
 
 
 def unique_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared unique test of the three layers."""
-    return _all_tests(spark, source_dir).where(F.col("test") == "unique")
+    return _tests_of_kind(spark, source_dir, "unique")
 
 
 def accepted_values_tests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every declared accepted-values test of the three layers."""
-    return _all_tests(spark, source_dir).where(F.col("test") == "accepted_values")
+    return _tests_of_kind(spark, source_dir, "accepted_values")
 
 
 # ---------------------------------------------------------------- forecasting

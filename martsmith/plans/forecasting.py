@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+import random
 from collections.abc import Sequence
 from functools import reduce
 
@@ -119,6 +120,24 @@ def ml_features_forest(rows: DataFrame, type_codes) -> DataFrame:
     return indexed.select(F.col("date"), *forest_feature_columns(indexed), *target)
 
 
+def trailing_features(weekly_sales: DataFrame) -> DataFrame:
+    """Mean sales of a store and department over the 4 and 52 weeks before each date, and those of 52 weeks ago.
+
+    Ranges are counted in days, so missing weeks neither count as zero nor let older weeks in, and
+    the row's own date is never seen. ``weekly_sales`` holds both splits; only train rows have amounts.
+    """
+    keys = ["store_id", "department_id"]
+    known = F.when(F.col("dataset_split") == "train", F.col("weekly_sales_amount"))
+    days = weekly_sales.groupBy(*keys, F.col("sales_date").alias("date")).agg(F.sum(known).alias("amount"), F.count(known).alias("n"))
+    by_day = Window.partitionBy(*keys).orderBy(F.unix_date("date"))
+
+    def mean(first: int, last: int) -> Column:
+        over = by_day.rangeBetween(-first, -last)
+        return F.try_divide(F.sum("amount").over(over).cast("double"), F.sum("n").over(over).cast("double"))
+
+    return days.select(*keys, "date", mean(28, 1).alias("mean_4_weeks"), mean(364, 1).alias("mean_52_weeks"), mean(364, 364).alias("year_ago_sales"))
+
+
 # ---------------------------------------------------------------- splits
 
 def ml_split_chronological(features: DataFrame, test_fraction: float = 0.2,
@@ -368,6 +387,36 @@ def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float
     return spark.createDataFrame([record], "mae double, rmse double, r2 double, training_rows bigint, test_rows bigint")
 
 
+def forecast_drivers(model_ready_train: DataFrame, model_path: str, test_size: float = 0.2, seed: int = 42) -> DataFrame:
+    """How much the saved forest's error on the test rows grows when one feature's values are exchanged at random.
+
+    The test rows stand in a circle in random order, and for each feature every row takes the value of the row
+    a random number of places further on. So each value is used once, and one join by place serves all features.
+    """
+    codes, assembler, forest = load_model(model_path).stages
+    split = ml_split_random(ml_features_forest(model_ready_train, codes), test_size, seed)
+    test = split.where("split = 'test'").select("weekly_sales", F.array(*FOREST_FEATURES).alias("own"))
+    placed = reliable_checkpoint(ordered_keys(test, [F.xxhash64(F.lit(seed + 1), "own", "weekly_sales"), F.col("own"), F.col("weekly_sales")], "place"))
+    n = placed.count()
+    draw = random.Random(seed)
+    steps = F.array(*[F.lit(draw.randint(1, max(n - 1, 1))) for _ in FOREST_FEATURES])
+    values = placed.select("place", F.posexplode("own").alias("k", "value"))
+    given = values.select(F.pmod(F.col("place") - 1 - steps[F.col("k")], F.lit(max(n, 1))).alias("before"), F.struct("k", "value").alias("v"))
+    taken = given.groupBy((F.col("before") + 1).alias("place")).agg(F.array_sort(F.collect_list("v")).getField("value").alias("other"))
+    # Number 0 is the row as it is, number k + 1 the row with another row's value of feature k.
+    variants = placed.join(taken, "place").select("weekly_sales", "own", "other", F.explode(F.sequence(F.lit(0), F.lit(len(FOREST_FEATURES)))).alias("variant"))
+    rows = variants.select("weekly_sales", "variant", *[
+        F.when(F.col("variant") == k + 1, F.col("other")[k]).otherwise(F.col("own")[k]).alias(c) for k, c in enumerate(FOREST_FEATURES)])
+    # Decimals add up to the same sum in any order, so a feature without any effect has an increase of exactly 0.
+    error = F.abs(F.col("prediction") - F.col("weekly_sales")).cast("decimal(28,10)")
+    mae = {r["variant"]: float(r["mae"]) for r in forest.transform(assembler.transform(rows)).groupBy("variant")
+           .agg((F.sum(error).cast("double") / F.count("*")).alias("mae")).collect()}
+    increase = sorted((mae[0] - mae[k + 1], c, k) for k, c in enumerate(FOREST_FEATURES)) if mae else []
+    return model_ready_train.sparkSession.createDataFrame(
+        [(c, mae[0], mae[k + 1], mae[k + 1] - mae[0], rank + 1) for rank, (_, c, k) in enumerate(increase)],
+        "feature string, base_mae double, shuffled_mae double, mae_increase double, driver_rank int")
+
+
 def score_forest(model_ready_test: DataFrame, model_path: str) -> DataFrame:
     """Predicted weekly sales for every row to forecast, with the saved forest and type codes."""
     codes, assembler, forest = load_model(model_path).stages

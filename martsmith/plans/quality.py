@@ -7,7 +7,7 @@ stops before publishing a layer that breaks them.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -93,11 +93,13 @@ FACT_FOREIGN_KEYS = [
 ]
 
 
-def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, tuple], strict: bool = False) -> DataFrame:
-    """Run a declared suite over ``tables`` (by name); one row per test."""
+def run_suite(tables: Mapping[str, DataFrame], suite: Mapping[str, tuple], strict: bool = False, kind: str | None = None) -> DataFrame:
+    """Run a declared suite over ``tables`` (by name), or only its tests of one kind; one row per test."""
     checks = []
-    for name, (not_null, unique, accepted) in suite.items():
-        checks.append(check_table(tables[name], name, not_null, unique, accepted))
+    for name, declared in suite.items():
+        not_null, unique, accepted = (tests if kind in (None, k) else () for k, tests in zip(("not_null", "unique", "accepted_values"), declared))
+        if not_null or unique or accepted:
+            checks.append(check_table(tables[name], name, not_null, unique, dict(accepted)))
     return run_checks(checks, strict=strict)
 
 
@@ -124,15 +126,15 @@ def check_fact_foreign_keys(tables: Mapping[str, DataFrame], strict: bool = Fals
     return result
 
 
-def rows_breaking_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+def rows_breaking_keys(tables: Mapping[str, DataFrame], of: Collection[str] | None = None) -> DataFrame:
     """Every row that breaks a primary, unique or foreign key, as JSON, with its table and the key's name.
 
-    A row that breaks several keys is listed for each.
+    A row that breaks several keys is listed for each. ``of`` names the tables to look at, all by default.
     """
     found = [(t, f"{kind}:{','.join(cols)}", rows_breaking_key(tables[t], cols, kind, nulls))
-             for t, kind, cols, nulls in WAREHOUSE_KEYS]
+             for t, kind, cols, nulls in WAREHOUSE_KEYS if of is None or t in of]
     found += [("fact_sales", f"foreign:{col}", rows_without_member(tables["fact_sales"], col, tables[dim]))
-              for col, dim in FACT_FOREIGN_KEYS]
+              for col, dim in FACT_FOREIGN_KEYS if of is None or "fact_sales" in of]
     return reduce(DataFrame.unionByName, [
         rows.select(F.lit(table).alias("table_name"), F.lit(key).alias("key_name"), F.to_json(F.struct("*")).alias("row"))
         for table, key, rows in found])

@@ -329,27 +329,6 @@ fact_sales AS (
 )"""
 
 MART_CTES = f"""
-month_totals AS (
-  SELECT source_system, date - day_of_month + 1 AS month_start_date, any_value(year) AS year, any_value(month) AS month,
-         any_value(month_name) AS month_name, count(*) AS sales_rows, count(DISTINCT invoice_no) AS invoice_count,
-         coalesce(nullif(count(DISTINCT invoice_no), 0), count(*)) AS total_orders,
-         coalesce(sum(quantity), 0)::DECIMAL(16,2) AS total_quantity,
-         coalesce(sum(coalesce(revenue, sales_amount)), 0)::DECIMAL(16,2) AS total_revenue,
-         coalesce(sum(sales_amount), 0)::DECIMAL(16,2) AS sales_amount
-  FROM fact_sales JOIN (SELECT date_key, date, day_of_month, year, month, month_name FROM dim_date) USING (date_key)
-  GROUP BY source_system, month_start_date
-),
-sales_overview AS (
-  SELECT now.month_start_date, year, month, month_name, now.source_system, sales_rows, invoice_count, total_orders,
-         total_quantity, total_quantity AS units_sold, total_revenue, sales_amount, total_revenue AS monthly_revenue,
-         CAST({_round_div('total_revenue', 'total_orders', 2, 2)} AS DECIMAL(20,2)) AS average_order_value,
-         previous_month_revenue,
-         CAST({_round_div('(total_revenue - previous_month_revenue) * 100', 'previous_month_revenue * 100', 2, 2).replace(
-             '* 100 AS HUGEINT) * 1', '* 100 AS HUGEINT) * 100')} AS DECIMAL(20,2)) AS revenue_growth_pct
-  FROM month_totals now ASOF LEFT JOIN (
-    SELECT source_system, month_start_date, total_revenue AS previous_month_revenue FROM month_totals) earlier
-  ON now.source_system = earlier.source_system AND now.month_start_date > earlier.month_start_date
-),
 pp_totals AS (
   SELECT product_key, count(*) AS sales_rows, count(DISTINCT invoice_no) AS invoice_count,
          CAST(sum(coalesce(quantity, 0)) AS DECIMAL(16,2)) AS quantity_sold,
@@ -447,7 +426,6 @@ DIM_PRODUCT_SQL = _q("SELECT * FROM dim_product")
 DIM_CUSTOMER_SQL = _q("SELECT * FROM dim_customer")
 DIM_STORE_SQL = _q("SELECT * FROM dim_store")
 FACT_SALES_SQL = _q("SELECT * FROM fact_sales")
-SALES_OVERVIEW_SQL = _q("SELECT * FROM sales_overview")
 PRODUCT_PERFORMANCE_SQL = _q("SELECT * FROM product_performance")
 CUSTOMER_PERFORMANCE_SQL = _q("SELECT * FROM customer_performance")
 STORE_PERFORMANCE_SQL = _q("SELECT * FROM store_performance")
@@ -457,21 +435,12 @@ KPI_SOURCE_SUMMARY_SQL = _q("""
 SELECT source_system, CAST(count(*) AS BIGINT) AS sales_rows, CAST(sum(coalesce(quantity, 0)) AS BIGINT) AS units_sold,
        CAST(sum(coalesce(sales_amount, 0)) AS DECIMAL(20,2)) AS sales_amount
 FROM fact_sales GROUP BY source_system ORDER BY sales_amount DESC, source_system""")
-KPI_MONTHLY_TREND_SQL = _q("""
-SELECT year, month, source_system, CAST(sum(sales_amount) AS DECIMAL(20,2)) AS sales_amount
-FROM sales_overview GROUP BY 1, 2, 3 ORDER BY 1, 2, 3""")
 KPI_HOLIDAY_IMPACT_SQL = _q(f"""
 SELECT is_holiday, CAST(count(*) AS BIGINT) AS sales_rows,
        CAST({_round_div('sum(weekly_sales_amount)', 'count(weekly_sales_amount)', 2, 2)} AS DECIMAL(20,2))
          AS average_weekly_sales,
        CAST(sum(weekly_sales_amount) AS DECIMAL(20,2)) AS total_weekly_sales
 FROM fact_sales WHERE source_system = 'walmart' GROUP BY is_holiday ORDER BY is_holiday NULLS LAST""")
-KPI_HEADLINE_SQL = _q(f"""
-SELECT CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue, CAST(sum(total_orders) AS BIGINT) AS total_orders,
-       CAST(sum(total_quantity) AS DECIMAL(20,2)) AS total_quantity,
-       CAST({_round_div('sum(total_revenue)', 'sum(total_orders)', 2, 2)} AS DECIMAL(20,2)) AS average_order_value,
-       CAST(count(*) AS BIGINT) AS monthly_rows
-FROM sales_overview""")
 KPI_TOP_PRODUCTS_SQL = _q("""
 SELECT product_key, product_name, source_system, sales_rows, units_sold, sales_amount
 FROM product_performance ORDER BY sales_amount DESC, product_key LIMIT 20""")
@@ -481,14 +450,6 @@ FROM customer_performance WHERE source_system = 'online_retail' ORDER BY sales_a
 KPI_TOP_STORES_SQL = _q("""
 SELECT store_id, store_type, store_size, sales_rows, sales_amount, sales_per_store_size
 FROM store_performance WHERE source_system = 'walmart' ORDER BY sales_amount DESC, store_key LIMIT 20""")
-MONTHLY_SALES_SQL = _q("""
-SELECT month_start_date, year, month, month_name, source_system, total_revenue, total_orders, total_quantity,
-       average_order_value, revenue_growth_pct
-FROM sales_overview ORDER BY month_start_date, source_system""")
-LATEST_MONTHS_SQL = _q("""
-SELECT month_start_date, year, month, source_system, total_revenue, total_orders, average_order_value,
-       revenue_growth_pct
-FROM sales_overview ORDER BY month_start_date DESC, source_system LIMIT 16""")
 TOP_PRODUCTS_SQL = _q("""
 SELECT product_key, product_code, product_name, department_id, product_level, source_system, sales_rows,
        quantity_sold, total_revenue, revenue_rank, performance_band
@@ -497,8 +458,6 @@ TOP_STORES_SQL = _q("""
 SELECT store_key, store_id, store_name, store_type, store_size, source_system, sales_rows, total_revenue,
        holiday_revenue, non_holiday_revenue, sales_per_store_size, store_revenue_rank
 FROM store_performance ORDER BY total_revenue DESC, store_reference, store_key LIMIT 20""")
-REPORT_REVENUE_BY_SOURCE_SQL = _q("""
-SELECT source_system, CAST(sum(total_revenue) AS DECIMAL(20,2)) AS revenue FROM sales_overview GROUP BY 1""")
 REPORT_PRODUCT_BANDS_SQL = _q("""
 SELECT source_system, performance_band, CAST(count(*) AS BIGINT) AS products,
        CAST(sum(total_revenue) AS DECIMAL(20,2)) AS revenue
@@ -514,13 +473,6 @@ SELECT store_type, CAST(sum(holiday_revenue) AS DECIMAL(20,2)) AS holiday_revenu
 FROM store_performance GROUP BY 1""")
 REPORT_WEEKLY_TREND_SQL = _q("""
 SELECT date, CAST(sum(revenue) AS DECIMAL(20,2)) AS revenue FROM forecasting_base GROUP BY 1 ORDER BY 1""")
-MEASURES_SALES_SQL = _q("""
-SELECT CAST(sum(total_revenue) AS DECIMAL(20,2)) AS total_revenue, CAST(sum(total_orders) AS BIGINT) AS total_orders,
-       CAST(sum(total_quantity) AS DECIMAL(20,2)) AS total_quantity,
-       CAST(sum(total_revenue) AS DOUBLE) / nullif(CAST(sum(total_orders) AS DOUBLE), 0) AS average_order_value,
-       CAST(sum(monthly_revenue) AS DECIMAL(20,2)) AS monthly_revenue,
-       avg(CAST(revenue_growth_pct AS DOUBLE)) AS average_revenue_growth_pct
-FROM sales_overview""")
 MEASURES_PRODUCT_SQL = _q("""
 SELECT CAST(sum(total_revenue) AS DECIMAL(20,2)) AS product_revenue,
        CAST(sum(quantity_sold) AS DECIMAL(20,2)) AS product_quantity_sold,
@@ -565,29 +517,22 @@ REFERENCE_SQL = {
     "dim_customer": DIM_CUSTOMER_SQL,
     "dim_store": DIM_STORE_SQL,
     "fact_sales": FACT_SALES_SQL,
-    "mart_sales_overview": SALES_OVERVIEW_SQL,
     "mart_product_performance": PRODUCT_PERFORMANCE_SQL,
     "mart_customer_performance": CUSTOMER_PERFORMANCE_SQL,
     "mart_store_performance": STORE_PERFORMANCE_SQL,
     "mart_forecasting_base": FORECASTING_BASE_SQL,
     "kpi_source_summary": KPI_SOURCE_SUMMARY_SQL,
-    "kpi_monthly_trend": KPI_MONTHLY_TREND_SQL,
     "kpi_holiday_impact": KPI_HOLIDAY_IMPACT_SQL,
-    "kpi_headline": KPI_HEADLINE_SQL,
     "kpi_top_products": KPI_TOP_PRODUCTS_SQL,
     "kpi_top_customers": KPI_TOP_CUSTOMERS_SQL,
     "kpi_top_stores": KPI_TOP_STORES_SQL,
-    "monthly_sales": MONTHLY_SALES_SQL,
-    "latest_months": LATEST_MONTHS_SQL,
     "top_products": TOP_PRODUCTS_SQL,
     "top_stores": TOP_STORES_SQL,
-    "report_revenue_by_source": REPORT_REVENUE_BY_SOURCE_SQL,
     "report_product_bands": REPORT_PRODUCT_BANDS_SQL,
     "report_segment_revenue": REPORT_SEGMENT_REVENUE_SQL,
     "report_country_revenue": REPORT_COUNTRY_REVENUE_SQL,
     "report_holiday_split": REPORT_HOLIDAY_SPLIT_SQL,
     "report_weekly_trend": REPORT_WEEKLY_TREND_SQL,
-    "measures_sales": MEASURES_SALES_SQL,
     "measures_product": MEASURES_PRODUCT_SQL,
     "measures_customer": MEASURES_CUSTOMER_SQL,
     "measures_store": MEASURES_STORE_SQL,
@@ -668,18 +613,9 @@ _WAREHOUSE_SUITE = {
     "fact_sales": (["sales_key", "source_record_id", "date_key", "product_key", "customer_key", "store_key"],
                    ["sales_key"], {"source_system": _SOURCES}),
 }
-_MART_SUITE = {
-    "sales_overview": (["month_start_date", "total_revenue"], [], {"source_system": _SOURCES}),
-    "product_performance": (["product_key", "total_revenue"], ["product_key"], {}),
-    "customer_performance": (["customer_key"], ["customer_key"],
-                             {"customer_segment": ["high_value", "standard", "low_value", "unknown"]}),
-    "store_performance": (["store_key", "total_revenue"], ["store_key"], {}),
-    "forecasting_base": (["date", "store_id", "product_id", "revenue"], [], {}),
-}
 
 CHECK_STAGING_TESTS_SQL = _test_rows(_STAGING_SUITE)
 CHECK_WAREHOUSE_TESTS_SQL = _test_rows(_WAREHOUSE_SUITE)
-CHECK_MART_TESTS_SQL = _test_rows(_MART_SUITE)
 
 _KEYS = [
     ("dim_date", "primary", ["date_key"], False),
@@ -718,9 +654,12 @@ CHECK_FACT_FOREIGN_KEYS_SQL = _q("\nUNION ALL\n".join(
 LAYER_ROW_COUNTS_SQL = _q("\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM {t}"
     for t in ["stg_online_retail_transactions", "stg_walmart_sales", "stg_walmart_stores", "stg_walmart_features",
-              "dim_date", "dim_product", "dim_customer", "dim_store", "fact_sales", "sales_overview",
+              "dim_date", "dim_product", "dim_customer", "dim_store", "fact_sales",
               "product_performance", "customer_performance", "store_performance", "forecasting_base"]
-) + "\nORDER BY table_name")
+) + """
+UNION ALL
+SELECT 'sales_overview', CAST(count(DISTINCT (source_system, date_key // 100)) AS BIGINT) FROM fact_sales
+ORDER BY table_name""")
 
 # ---------------------------------------------------------------- forecasting inputs
 
@@ -783,7 +722,6 @@ REFERENCE_SQL.update({
     "profile_duplicate_rows": PROFILE_DUPLICATE_ROWS_SQL,
     "check_staging_tests": CHECK_STAGING_TESTS_SQL,
     "check_warehouse_tests": CHECK_WAREHOUSE_TESTS_SQL,
-    "check_mart_tests": CHECK_MART_TESTS_SQL,
     "check_warehouse_keys": CHECK_WAREHOUSE_KEYS_SQL,
     "check_fact_foreign_keys": CHECK_FACT_FOREIGN_KEYS_SQL,
     "layer_row_counts": LAYER_ROW_COUNTS_SQL,

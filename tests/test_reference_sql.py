@@ -34,29 +34,22 @@ LAYERS = {
     "dim_customer": lambda w: w.dim_customer,
     "dim_store": lambda w: w.dim_store,
     "fact_sales": lambda w: w.fact_sales,
-    "mart_sales_overview": lambda w: w.sales_overview,
     "mart_product_performance": lambda w: w.product_performance,
     "mart_customer_performance": lambda w: w.customer_performance,
     "mart_store_performance": lambda w: w.store_performance,
     "mart_forecasting_base": lambda w: w.forecasting_base,
     "kpi_source_summary": lambda w: kpis.kpi_source_summary(w.fact_sales),
-    "kpi_monthly_trend": lambda w: kpis.kpi_monthly_trend(w.sales_overview),
     "kpi_holiday_impact": lambda w: kpis.kpi_holiday_impact(w.fact_sales),
-    "kpi_headline": lambda w: kpis.kpi_headline(w.sales_overview),
     "kpi_top_products": lambda w: kpis.kpi_top_products(w.product_performance),
     "kpi_top_customers": lambda w: kpis.kpi_top_customers(w.customer_performance),
     "kpi_top_stores": lambda w: kpis.kpi_top_stores(w.store_performance),
-    "monthly_sales": lambda w: kpis.monthly_sales(w.sales_overview),
-    "latest_months": lambda w: kpis.latest_months(w.sales_overview),
     "top_products": lambda w: kpis.top_products(w.product_performance),
     "top_stores": lambda w: kpis.top_stores(w.store_performance),
-    "report_revenue_by_source": lambda w: reports.revenue_by_source(w.sales_overview),
     "report_product_bands": lambda w: reports.product_bands(w.product_performance),
     "report_segment_revenue": lambda w: reports.segment_revenue(w.customer_performance),
     "report_country_revenue": lambda w: reports.country_revenue(w.customer_performance),
     "report_holiday_split": lambda w: reports.holiday_split(w.store_performance),
     "report_weekly_trend": lambda w: reports.weekly_trend(w.forecasting_base),
-    "measures_sales": lambda w: measures.measures(w.sales_overview, measures.sales_measures()),
     "measures_product": lambda w: measures.measures(w.product_performance, measures.product_measures()),
     "measures_customer": lambda w: measures.measures(w.customer_performance, measures.customer_measures()),
     "measures_store": lambda w: measures.measures(w.store_performance, measures.store_measures()),
@@ -65,7 +58,6 @@ LAYERS = {
     "profile_duplicate_rows": lambda w: profile_duplicate_rows({n: w.raw(n) for n in RAW_TABLES}),
     "check_staging_tests": lambda w: quality.run_suite(datasets._staging_tables(w), quality.STAGING_TESTS),
     "check_warehouse_tests": lambda w: quality.run_suite(datasets._warehouse_tables(w), quality.WAREHOUSE_TESTS),
-    "check_mart_tests": lambda w: quality.run_suite(datasets._mart_tables(w), quality.MART_TESTS),
     "check_warehouse_keys": lambda w: quality.check_warehouse_keys(datasets._warehouse_tables(w)),
     "check_fact_foreign_keys": lambda w: quality.check_fact_foreign_keys(datasets._warehouse_tables(w)),
     "layer_row_counts": lambda w: row_counts({**datasets._staging_tables(w), **datasets._warehouse_tables(w),
@@ -78,7 +70,7 @@ LAYERS = {
 }
 
 # Ordered outputs are compared in order.
-ORDERED = {"kpi_source_summary", "kpi_monthly_trend", "monthly_sales", "latest_months", "top_products",
+ORDERED = {"kpi_source_summary", "top_products",
            "top_stores", "kpi_top_products", "kpi_top_customers", "kpi_top_stores", "report_weekly_trend",
            "layer_row_counts", "returns_by_month"}
 

@@ -89,10 +89,13 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
 def format_reply_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant") -> DataFrame:
     """One row for each chosen path: ``conv_id, leaf, formatted, pieces``.
 
-    ``messages`` has ``conv_id, node, parent, role, text, score``, with nodes unique in a
-    conversation; other columns are ignored. ``formatted`` is the whole conversation. ``pieces`` cuts it
-    into texts with the mark ``in_loss``, true for what the role ``learn`` says. A null text or role is empty.
+    ``messages`` has ``conv_id, node, parent, role, text, score``; other columns are ignored. Of rows with the same
+    conversation and node one counts, the smallest in its other columns. Messages without a conversation or node are
+    left out. ``formatted`` is the whole conversation. ``pieces`` cuts it into texts with the mark ``in_loss``, true
+    for what the role ``learn`` says. A null text or role is empty.
     """
+    once = F.min(F.struct("parent", "role", "text", "score")).alias("m")
+    messages = messages.where("conv_id is not null and node is not null").groupBy("conv_id", "node").agg(once).select("conv_id", "node", "m.*")
     said = best_paths(messages, branches).join(messages.select("conv_id", "node", "role", "text"), ["conv_id", "node"])
     paths = said.groupBy("conv_id", "leaf").agg(F.array_sort(F.collect_list(F.struct(
         "depth", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))).alias("turns"))

@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 
 #: Encoded chunks of text that a task remembers before it starts anew.
 CHUNKS_KEPT = 250_000
-_PLAIN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-z]+|[0-9]|[^\x00-\x20a-z0-9\x7f]+")
-_UNUSUAL = re.compile(r"[^\x21-\x7e]|<\|")
+#: Words of lower-cased text in ASCII and the accented letters from U+00C0 to U+00FF, which need no library to split.
+_PLAIN = re.compile(r"'(?:s|t|re|ve|m|ll|d)|[a-zß-öø-ÿ]+|[0-9]|[^\x00-\x20a-z0-9\x7fß-öø-ÿ]+")
+_UNUSUAL = re.compile(r"[^\x21-\x7eÀ-ÖØ-öø-ÿ]|<\|")
 
 
 class TrieEncoder:
@@ -43,7 +44,10 @@ class TrieEncoder:
         self._end = model["end_of_word_suffix"] or ""
         self._special = {t["content"]: t["id"] for t in parsed["added_tokens"]}
         self._specials = re.compile("(" + "|".join(map(re.escape, sorted(self._special, key=len, reverse=True))) + ")")
-        self._names = {i: name for name, i in [*self._ids.items(), *self._special.items()]}
+        names = {i: name for name, i in [*self._ids.items(), *self._special.items()]}
+        self._names = np.array([names.get(i) for i in range(max(names) + 1)], dtype=object)
+        # Accented letters as the vocabulary spells them.
+        self._spelled = {c: "".join(w for w, _ in self._library.pre_tokenizer.pre_tokenize_str(chr(c))) for c in range(0xDF, 0x100)}
         self._merges: dict[tuple[int, int], int] = {}
         # Of each merged token: its two halves and the rank of the merge that makes it.
         self._halves: dict[int, tuple[int, int, int]] = {}
@@ -51,26 +55,29 @@ class TrieEncoder:
             a, b = merge if isinstance(merge, list) else merge.split(" ")
             self._merges[self._ids[a], self._ids[b]] = rank
             self._halves.setdefault(self._ids[a + b], (self._ids[a], self._ids[b], rank))
+        self._edges: tuple[dict, dict] = {}, {}
         self._apart: dict[tuple[int, int], bool] = {}
         self._words: dict[str, bytes] = {}
         self._chunks: dict[bytes, bytes] = {}
 
     def _edge(self, token: int, side: int) -> list[tuple[int, int, float]]:
         """Tokens that lie at one side of a token while it grows: token, rank of its merge, rank at which it is used up."""
-        found, used = [], float("inf")
-        while True:
-            halves = self._halves.get(token)
-            found.append((token, halves[2] if halves else -1, used))
-            if not halves:
-                return found
-            token, used = halves[side], halves[2]
+        found = self._edges[side].get(token)
+        if found is None:
+            found, part, used = [], token, float("inf")
+            while halves := self._halves.get(part):
+                found.append((part, halves[2], used))
+                part, used = halves[side], halves[2]
+            found.append((part, -1, used))
+            self._edges[side][token] = found
+        return found
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether no merge joins two neighbouring tokens while both grow from their characters."""
-        apart = True
+        apart, rank_of, right_edge = True, self._merges.get, self._edge(right, 0)
         for a, made_a, used_a in self._edge(left, 1):
-            for b, made_b, used_b in self._edge(right, 0):
-                rank = self._merges.get((a, b))
+            for b, made_b, used_b in right_edge:
+                rank = rank_of((a, b))
                 if rank is not None and rank < used_a and rank <= used_b and made_a <= used_b and made_b < used_a:
                     apart = False
         self._apart[left, right] = apart
@@ -115,7 +122,8 @@ class TrieEncoder:
     def _words_of(self, chunk: str) -> list[str | int]:
         """Words of a chunk without white space, and ids of special tokens in it."""
         if not _UNUSUAL.search(chunk):
-            return _PLAIN.findall(chunk.lower())
+            words = _PLAIN.findall(chunk.lower())
+            return words if chunk.isascii() else [word.translate(self._spelled) for word in words]
         words: list[str | int] = []
         for part in self._specials.split(chunk):
             if part in self._special:
@@ -126,17 +134,18 @@ class TrieEncoder:
         return words
 
     def forget(self) -> None:
-        """Frees what is remembered of earlier texts."""
+        """Frees what is remembered of earlier texts; what is known of pairs of tokens stays while it is small."""
         self._chunks.clear()
         self._words.clear()
-        self._apart.clear()
+        if len(self._apart) > CHUNKS_KEPT:
+            self._apart.clear()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Token ids of whole texts, as unsigned 32-bit arrays."""
         if len(self._chunks) > CHUNKS_KEPT:
             self.forget()
         split = [text.encode().split() for text in texts]
-        new = {chunk for chunks in split for chunk in set(chunks) if chunk not in self._chunks}
+        new = set().union(*split).difference(self._chunks)
         words = {chunk: self._words_of(chunk.decode()) for chunk in new}
         unknown = {w for found in words.values() for w in found if isinstance(w, str)}.difference(self._words)
         self._words.update((word, array("I", ids).tobytes()) for word, ids in self.encode_words(unknown).items())
@@ -146,7 +155,7 @@ class TrieEncoder:
 
     def decode(self, ids: np.ndarray) -> str:
         """Text of token ids as the library gives it for a file without a decoder: token names, parted by spaces."""
-        return " ".join(map(self._names.__getitem__, ids.tolist()))
+        return " ".join(self._names[ids].tolist())
 
 
 @lru_cache(maxsize=1)
@@ -155,7 +164,7 @@ def _encoder(vocabulary: str) -> TrieEncoder:
     return TrieEncoder(vocabulary)
 
 
-def _slices(texts: pd.Series, most: int = 1_000_000) -> Iterator[list[str]]:
+def _slices(texts: pd.Series, most: int = 2_000_000) -> Iterator[list[str]]:
     """Runs of texts with about ``most`` characters, or one longer text; null is empty."""
     part, size = [], 0
     for text in texts:

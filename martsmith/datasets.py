@@ -19,7 +19,7 @@ from martsmith.operators.quality import profile_missing_cells as _profile_missin
 from martsmith.operators.quality import row_counts
 from martsmith.plans import (
     approximate, cleaning, forecasting, incremental, insights, kpis, marts, measures, paging, pipeline, product_names, quality,
-    quarantine, reports, returns, staging,
+    quarantine, recommendations, reports, returns, staging,
 )
 from martsmith.plans.model import RetailWarehouse
 from martsmith.session import output_root, reliable_checkpoint
@@ -680,6 +680,11 @@ def stream_buying_episodes(spark: SparkSession, source_dir: str, gap_days: int =
     return episodes.read_episodes(spark, root)
 
 
+def recommend_products(spark: SparkSession, source_dir: str, count: int = 10) -> DataFrame:
+    """Products that each customer hasn't bought yet and is likeliest to want."""
+    return recommendations.recommend_products(_w(spark, source_dir).stg_transactions, count)
+
+
 # ---------------------------------------------------------------- insights
 
 def customer_retention(spark: SparkSession, source_dir: str) -> DataFrame:

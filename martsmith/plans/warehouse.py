@@ -15,7 +15,6 @@ from martsmith.functions.text import prefixed_label
 from martsmith.operators.keys import hashed_keys, ordered_keys
 from martsmith.operators.sets import with_fallback_member
 from martsmith.plans.staging import INVOICE_SOURCE, WEEKLY_SOURCE
-from martsmith.session import reliable_checkpoint
 
 UNKNOWN_CUSTOMER = "UNKNOWN"
 ONLINE_CHANNEL = "ONLINE_CHANNEL"
@@ -225,9 +224,9 @@ def fact_sales(
 ) -> DataFrame:
     """The mixed-grain sales fact, numbered 1..N by source system then record id.
 
-    The joined rows are stored, as numbering reads them twice.
+    Numbering counts the joined rows first, for which only their keys are read.
     """
-    rows = reliable_checkpoint(fact_rows(transactions, weekly_sales, products, customers, stores))
+    rows = fact_rows(transactions, weekly_sales, products, customers, stores)
     keyed = hashed_keys(rows, "source_system", "source_record_id", "sales_key")
     return keyed.select(*FACT_COLUMNS)
 

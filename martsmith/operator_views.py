@@ -15,6 +15,7 @@ from martsmith.functions.dates import date_key, month_start
 from martsmith.functions.numeric import round_ratio
 from martsmith.functions.parse import parse_bool_text
 from martsmith.functions.text import prefixed_label, strip_whitespace, title_case, trim_to_null
+from martsmith.operators.joins import join_members
 from martsmith.operators.sets import union_tagged
 from martsmith.plans import cleaning, quality
 from martsmith.sources.catalog import table_replace, view_publish
@@ -142,12 +143,14 @@ def fallback_member_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 def star_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """The fact widened with its calendar, product, customer and store attributes."""
     w = _w(spark, source_dir)
-    return (
+    facts = (
         w.fact_sales.join(F.broadcast(w.dim_date.select("date_key", "date", "year", "month")), ["date_key"])
         .join(w.dim_product.select("product_key", "product_name", "product_level"), ["product_key"])
-        .join(w.dim_customer.select("customer_key", "customer_reference", "country"), ["customer_key"])
-        .join(w.dim_store.select("store_key", "store_name", "store_type"), ["store_key"])
     )
+    buyers = w.dim_customer.select("customer_key", "customer_reference", "country", F.col("is_unknown").alias("unknown_customer"))
+    sellers = w.dim_store.select("store_key", "store_name", "store_type", F.col("is_unknown").alias("online_channel"))
+    with_buyers = join_members(facts, buyers, "customer_key", F.col("unknown_customer"))
+    return join_members(with_buyers, sellers, "store_key", F.col("online_channel")).drop("unknown_customer", "online_channel")
 
 
 # ---------------------------------------------------------------- aggregations

@@ -1,14 +1,14 @@
 """Gap-free surrogate keys in a global order, computed without a single-partition window.
 
 A plain ``row_number().over(Window.orderBy(...))`` moves every row into one task.
-Both functions here number rows in parallel and add per-bucket offsets that come
+The functions here number rows in parallel and add per-bucket offsets that come
 from a table whose size is bounded by construction (one row per partition or per
 hash bucket), so only that small table is broadcast.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,3 +82,25 @@ def ranked_within(
     if size_col:
         out = out.withColumn(size_col, F.col("_size").cast("long"))
     return out.drop("_global", "_start", "_size")
+
+
+def mark_first(df: DataFrame, take: Callable[[int], int], bucket: Column, order: Sequence[Column], flag_col: str) -> DataFrame:
+    """Add whether a row is among the first ``take(n)`` of all ``n`` rows by ``order``.
+
+    ``bucket`` is a number that never falls along ``order`` and has a bounded range, such as the
+    day of rows ordered by date; one count for each goes to the driver. Rows of earlier buckets than
+    the one with the cut are in and rows of later ones out, so only that bucket is sorted. The
+    input is computed once and stored. A null bucket comes first.
+    """
+    stored = reliable_checkpoint(df.withColumn("_bucket", F.coalesce(bucket.cast("long"), F.lit(-(1 << 63)))))
+    sizes = sorted(map(tuple, stored.groupBy("_bucket").count().collect()))
+    left = take(sum(size for _, size in sizes))
+    for cut, size in sizes:
+        if size > left:
+            break
+        left -= size
+    else:
+        return stored.withColumn(flag_col, F.lit(True)).drop("_bucket")
+    clear = stored.where(F.col("_bucket") != cut).withColumn(flag_col, F.col("_bucket") < cut)
+    split = ordered_keys(stored.where(F.col("_bucket") == cut), order, "_place").withColumn(flag_col, F.col("_place") <= left)
+    return clear.unionByName(split.drop("_place")).drop("_bucket")

@@ -27,7 +27,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRe
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martsmith.operators.keys import ordered_keys
+from martsmith.operators.keys import mark_first, ordered_keys
 from martsmith.session import path_exists, reliable_checkpoint
 
 LINEAR_FEATURES = [
@@ -140,37 +140,35 @@ def trailing_features(weekly_sales: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- splits
 
-def ml_split_chronological(features: DataFrame, test_fraction: float = 0.2,
-                           order: Sequence[str] | None = None) -> DataFrame:
+def ml_split_chronological(features: DataFrame, test_fraction: float = 0.2) -> DataFrame:
     """The earliest ``floor(n * (1 - test_fraction))`` rows are 'train', the rest 'test'.
 
-    Rows are ordered by date, store, department, target and then the other columns,
-    and numbered in parallel; one date can fall on both sides.
+    Rows are ordered by date, store, department, target and then the other columns. One date
+    can fall on both sides; only its rows are sorted.
     """
-    order = list(order or ["date", "store_id", "department_id", "revenue",
-                           *[c for c in LINEAR_FEATURES if c not in ("store_id", "department_id")]])
-    n = features.count()
-    cut = math.floor(n * (1 - test_fraction))
-    numbered = ordered_keys(features, [F.col(c).asc_nulls_first() for c in order], "_position")
-    return numbered.withColumn("split", F.when(F.col("_position") <= cut, "train").otherwise("test")).select(
-        *features.columns, "split"
-    )
+    order = ["date", "store_id", "department_id", "revenue", *[c for c in LINEAR_FEATURES if c not in ("store_id", "department_id")]]
+    marked = mark_first(features, lambda n: math.floor(n * (1 - test_fraction)), F.unix_date("date"),
+                        [F.col(c).asc_nulls_first() for c in order], "_first")
+    return marked.select(*features.columns, F.when(F.col("_first"), "train").otherwise("test").alias("split"))
 
 
 def ml_split_random(features: DataFrame, test_size: float = 0.2, seed: int = 42) -> DataFrame:
     """Exactly ``ceil(n * test_size)`` rows are 'test', chosen by a seeded hash of the row.
 
     The choice depends only on the seed and the row contents, so any partitioning or
-    row order gives the same split; identical rows are interchangeable.
+    row order gives the same split; identical rows are interchangeable. Only the rows whose
+    hashes start like the last one chosen are sorted.
     """
-    n = features.count()
-    k = math.ceil(n * test_size)
     cols = features.columns
-    hashed = features.withColumn("_draw", F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]))
-    numbered = ordered_keys(hashed, [F.col("_draw"), *[F.col(c).asc_nulls_first() for c in cols]], "_position")
-    return numbered.withColumn("split", F.when(F.col("_position") <= k, "test").otherwise("train")).select(
-        *cols, "split"
-    )
+    drawn = features.withColumn("_draw", F.xxhash64(F.lit(seed), *cols))
+    marked = mark_first(drawn, lambda n: math.ceil(n * test_size), F.shiftright("_draw", 52),
+                        [F.col("_draw"), *[F.col(c).asc_nulls_first() for c in cols]], "_first")
+    return marked.select(*cols, F.when(F.col("_first"), "test").otherwise("train").alias("split"))
+
+
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """The rows in partitions and an order that depend on their contents alone, so that a seed grows the same trees each time."""
+    return rows.repartition(*rows.columns).sortWithinPartitions(*rows.columns)
 
 
 # ---------------------------------------------------------------- metrics
@@ -336,7 +334,7 @@ def backtest_linear(base: DataFrame, blocks: int = 3, block_days: int = 91) -> D
 
 def compare_forecasters(base: DataFrame, num_trees: int = 120, max_depth: int = 14, seed: int = 42) -> DataFrame:
     """Errors of a linear, a forest and a boosted-tree forecaster on the same split by time, best first rank."""
-    split = reliable_checkpoint(ml_split_chronological(ml_features_linear(base)))
+    split = reliable_checkpoint(in_fixed_order(ml_split_chronological(ml_features_linear(base))))
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     # Every department can be told from its neighbours only with as many bins as departments.
     bins = max(128, train.agg(F.count_distinct("department_id")).first()[0])
@@ -363,7 +361,7 @@ def train_forest(model_ready_train: DataFrame, model_path: str, test_size: float
     """Fit a regression forest on a seeded random split; save it with its type codes and metrics."""
     spark = model_ready_train.sparkSession
     codes = fit_type_codes(model_ready_train)
-    split = ml_split_random(ml_features_forest(model_ready_train, codes), test_size, seed).persist()
+    split = in_fixed_order(ml_split_random(ml_features_forest(model_ready_train, codes), test_size, seed)).persist()
     train = split.where(F.col("split") == "train")
     test = split.where(F.col("split") == "test")
     # Every department can be told from its neighbours only with as many bins as departments.

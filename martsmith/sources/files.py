@@ -12,7 +12,7 @@ from martsmith.functions.text import na_to_null
 
 # CSV options shared by every read and write: RFC 4180 quoting, and no trimming of
 # values on write, so text round-trips exactly.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "mode": "FAILFAST"}
+CSV_READ_OPTIONS = {"header": "true", "escape": '"', "mode": "FAILFAST"}
 CSV_WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
@@ -60,9 +60,27 @@ def normalize_columns(df: DataFrame) -> DataFrame:
     return df.toDF(*names)
 
 
+def _one_row_a_line(spark: SparkSession, path: str, encoding: str) -> bool:
+    """Whether every line of a CSV is surely a row of its own, so that several tasks can share a file.
+
+    A value that goes on after a line break leaves an odd number of quotes on its first line. Lone carriage
+    returns and lines of spaces are also read differently line by line.
+    """
+    if encoding.upper().startswith(("UTF-16", "UTF-32")):
+        return False
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"'), F.lit("")))
+    unsure = (quotes % 2 == 1) | line.rlike(r"(?s)\r.|^[\x00-\x20]+$")
+    return spark.read.option("lineSep", "\n").text(path).where(unsure).isEmpty()
+
+
 def csv_scan_text(spark: SparkSession, path: str, encoding: str = "UTF-8") -> DataFrame:
-    """Read a headered CSV with every column as text (a UTF-8 BOM is dropped by Spark)."""
-    return spark.read.options(**CSV_READ_OPTIONS).option("inferSchema", "false").option("encoding", encoding).csv(path)
+    """Read a headered CSV with every column as text (a UTF-8 BOM is dropped by Spark).
+
+    Large files are split among tasks if no value holds a line break, which a scan of the lines finds out first.
+    """
+    whole = not _one_row_a_line(spark, path, encoding)
+    return spark.read.options(**CSV_READ_OPTIONS, multiLine=whole, inferSchema=False, encoding=encoding).csv(path)
 
 
 def csv_scan_typed(
@@ -73,7 +91,7 @@ def csv_scan_typed(
     With ``schema`` the text is read as given and cast with ``try_cast`` (unparseable
     values become NULL); without it every column stays text.
     """
-    df = spark.read.options(**CSV_READ_OPTIONS).option("encoding", encoding).csv(path)
+    df = csv_scan_text(spark, path, encoding)
     df = df.select(*[na_to_null(F.col(f"`{c}`")).alias(c) for c in df.columns])
     if schema is None:
         return df

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
@@ -24,8 +25,8 @@ ORDERS = (1, 2, 3, 4)
 SLOT_BITS = 14
 SLOTS = 1 << SLOT_BITS
 UNKNOWN = "und"
-#: Texts scored by one matrix product.
-BATCH = 256
+#: Parts of texts scored by one matrix product, and letters and spaces of a part at most.
+BATCH, PART = 256, 8192
 
 
 @lru_cache(maxsize=1)
@@ -38,16 +39,17 @@ def has_letter(text: str | None) -> bool:
     return any(map(str.isalpha, text or ""))
 
 
-def presence(texts: Sequence[str | None]) -> np.ndarray:
-    """A row for each text that is true in the slots of the n-grams it has.
+def _words(text: str | None) -> np.ndarray:
+    """Code points of the lower-cased words of a text, with one space between them and on both sides."""
+    codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), np.uint32)
+    letter = _letters()[codes]
+    return np.where(letter, codes, 32)[letter | np.r_[True, letter[:-1]]].astype(np.uint64)
 
-    Texts are lower-cased; anything but letters parts words, which keep a space on both sides.
-    """
-    rows = np.zeros((len(texts), SLOTS), bool)
-    for row, text in zip(rows, texts):
-        codes = np.frombuffer(f" {(text or '').lower()} ".encode("utf-32-le"), np.uint32)
-        letter = _letters()[codes]
-        codes = np.where(letter, codes, 32)[letter | np.r_[True, letter[:-1]]].astype(np.uint64)
+
+def presence(parts: Sequence[np.ndarray]) -> np.ndarray:
+    """A row for each part of a text, given as ``_words``, that is true in the slots of the n-grams it has."""
+    rows = np.zeros((len(parts), SLOTS), bool)
+    for row, codes in zip(rows, parts):
         key = np.zeros(len(codes), np.uint64)
         for n in ORDERS:
             key = key[: max(0, len(codes) - n + 1)] * np.uint64(0x9E3779B97F4A7C15) + codes[n - 1 :]
@@ -69,9 +71,18 @@ class LanguageModel:
     offset: np.ndarray
 
     def scores(self, texts: Sequence[str | None]) -> np.ndarray:
-        """Ridge scores: near 1 for the language of a text, near 0 for the others."""
-        parts = [_unit(presence(texts[i : i + BATCH])) @ self.weights for i in range(0, len(texts), BATCH)]
-        return np.concatenate([np.zeros((0, len(self.languages))), *parts]) + self.offset
+        """Ridge scores: near 1 for the language of a text, near 0 for the others.
+
+        A long text gets the mean of its parts' scores, as the n-grams of all of it would crowd the slots.
+        """
+        total, many = np.zeros((len(texts), len(self.languages))), np.zeros((len(texts), 1))
+        pieces = ((i, part) for i, text in enumerate(texts) for words in [_words(text)]
+                  for part in np.array_split(words, -(-len(words) // PART)))
+        while batch := list(islice(pieces, BATCH)):
+            text_of = [i for i, _ in batch]
+            np.add.at(total, text_of, _unit(presence([part for _, part in batch])) @ self.weights)
+            np.add.at(many, text_of, 1)
+        return total / many + self.offset
 
 
 def fit_language_model(present: np.ndarray, languages: Sequence[str], landmarks: int = 256,
@@ -108,7 +119,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 1000, landmark
     @F.pandas_udf("binary")
     def packed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
-            yield pd.Series([np.packbits(presence([text])[0]).tobytes() for text in texts], dtype=object)
+            yield pd.Series([np.packbits(presence([_words(text)])[0]).tobytes() for text in texts], dtype=object)
 
     picked = labelled_sample(labelled.select("doc_id", "lang"), "lang", "doc_id", per_language)
     rows = (labelled.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")

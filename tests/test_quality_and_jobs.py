@@ -201,3 +201,18 @@ def test_product_measures_by_band_add_up(spark):
     assert sum(r["product_revenue"] for r in parts) == whole["product_revenue"]
     one = datasets.measures_sliced_product_bands(spark, source, {"product_level": ["department"]}).collect()
     assert one == [r for r in parts if r["product_level"] == "department"]
+
+
+def test_rows_breaking_keys_are_found_without_shuffling_whole_rows(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(4000).selectExpr("id % 3999 as k", "id % 7 as d", "repeat('x', 50) as payload").write.parquet(path)
+    rows, members = spark.read.parquet(path), spark.range(6).toDF("d")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found, expected in ((rows_breaking_key(rows, ["k"], "unique"), 2), (rows_without_member(rows, "d", members), 571)):
+            plan = found._jdf.queryExecution().sparkPlan().toString()
+            assert "BroadcastHashJoin" in plan
+            assert found.count() == expected
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

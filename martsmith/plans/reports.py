@@ -57,15 +57,16 @@ def weekly_trend(base: DataFrame) -> DataFrame:
     return base.groupBy("date").agg(_revenue("revenue").alias("revenue")).orderBy("date")
 
 
-def sales_matrix(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame) -> DataFrame:
+def sales_matrix(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame | None = None) -> DataFrame:
     """Revenue, orders and customers for every period (all, year, month) and market (all, source, country), with subtotals.
 
     Rows are first added up per month, country, invoice and customer, so that the nine sums for the levels
     are taken over invoices instead of lines. An invoice or customer counts once in each sum.
+    Sales that name their ``customer_id`` and ``country`` themselves need no ``dim_customer``.
     """
     days = F.broadcast(dim_date.select("date_key", "year", "month"))  # one row per day
-    rows = (fact.select("source_system", "date_key", "customer_key", "invoice_no", "revenue").join(days, "date_key")
-            .join(dim_customer.select("customer_key", "customer_id", "country"), "customer_key"))
+    named = fact if dim_customer is None else fact.join(dim_customer.select("customer_key", "customer_id", "country"), "customer_key")
+    rows = named.select("source_system", "date_key", "customer_id", "country", "invoice_no", "revenue").join(days, "date_key")
     keys = ["year", "month", "source_system", "country"]
     invoices = rows.groupBy(*keys, "invoice_no", "customer_id").agg(
         F.sum("revenue").alias("revenue"), F.count_if(F.col("invoice_no").isNull()).alias("without_invoice"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from martsmith.plans import marts
+from martsmith.plans import marts, reports
 from martsmith.plans.model import RetailWarehouse
 from tests.conftest import data_dir
 
@@ -14,9 +14,11 @@ def _rows(df):
 def test_marts_equal_those_of_the_fact_without_building_it(spark):
     w = RetailWarehouse(spark, data_dir("odd"))
     found = [w.sales_overview, w.product_performance, w.customer_performance, w.store_performance]
+    matrix = reports.sales_matrix(w.named_sales, w.dim_date)
     assert "fact_sales" not in vars(w)
     fact = w.fact_sales
     expected = [marts.sales_overview(fact, w.dim_date), marts.product_performance(fact, w.dim_product),
                 marts.customer_performance(fact, w.dim_customer, w.dim_date), marts.store_performance(fact, w.dim_store, w.dim_date)]
     for a, b in zip(found, expected):
         assert a.dtypes == b.dtypes and _rows(a) == _rows(b)
+    assert _rows(matrix) == _rows(reports.sales_matrix(fact, w.dim_date, w.dim_customer))

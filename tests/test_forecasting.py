@@ -117,3 +117,20 @@ def test_request_validation_reasons_and_defaults(spark):
     assert out[2].reasons == ["date_required", "store_id_positive", "store_type_valid", "store_size_positive",
                               "temperature_required", "fuel_price_positive", "cpi_positive",
                               "unemployment_non_negative"]
+
+
+def test_a_model_stays_readable_while_the_next_one_is_saved(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.feature import SQLTransformer
+
+    def answer(n):
+        return PipelineModel(stages=[SQLTransformer(statement=f"SELECT {n} AS answer FROM __THIS__")])
+
+    path = str(tmp_path / "models")
+    forecasting.save_model(answer(1), path)
+    (tmp_path / "models" / "model" / "99999999T000000-unfinished" / "metadata").mkdir(parents=True)
+    assert forecasting.load_model(path).transform(spark.range(1)).first().answer == 1
+    loaded = forecasting.load_model(path)
+    forecasting.save_model(answer(2), path)
+    assert forecasting.load_model(path).transform(spark.range(1)).first().answer == 2
+    assert loaded.transform(spark.range(1)).first().answer == 1

@@ -48,3 +48,17 @@ def test_odd_documents_are_searched(spark):
     nothing = spark.createDataFrame([], schema)
     assert search.search_documents(nothing, F.col("doc_id") < 4).collect() == []
     assert search.search_documents(spark.createDataFrame([(2, None, None, None)], schema), F.lit(True)).collect() == []
+
+
+def test_a_task_reads_few_shards_of_the_index_at_once(spark):
+    import pyarrow.parquet as pq
+
+    from martsmith.session import local_path
+
+    # Made-up documents of 400 different words each, enough for several shards.
+    text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(400)), lambda i: F.concat(F.lit("w"), (F.col("doc_id") * 7 + i).cast("string"))), " ")
+    index = search.store_index(spark.range(3000).toDF("doc_id").coalesce(1).withColumn("text", text))
+    files = [pq.ParquetFile(local_path(path)) for path in index.inputFiles()]
+    shards = sum(f.metadata.num_rows for f in files)
+    assert shards >= 4
+    assert max(f.metadata.row_group(i).num_rows for f in files for i in range(f.num_row_groups)) <= 2

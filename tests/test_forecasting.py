@@ -105,6 +105,13 @@ def test_forest_beats_the_mean(spark, tmp_path):
     assert len(preds) == 400 and all(lo <= p <= hi for p in preds)
 
 
+def test_trees_are_trained_on_few_large_partitions(spark):
+    rows = spark.range(0, 40_000, 1, 30).select(F.col("id").cast("double").alias("a"), (F.col("id") % 7).alias("b"))
+    placed = forecasting.in_fixed_order(rows)
+    assert placed.rdd.getNumPartitions() == 4 and placed.count() == 40_000
+    assert placed.collect() == forecasting.in_fixed_order(rows.repartition(5)).collect()
+
+
 def test_request_validation_reasons_and_defaults(spark):
     rows = [(1, dt.date(2023, 1, 6), 1, 1, None, "A", 100, 50.0, 3.0, None, 1.0, None, None, None, 200.0, 5.0),
             (2, None, 0, 1, True, "a", -1, None, 0.0, None, None, None, None, None, 0.0, -1.0)]

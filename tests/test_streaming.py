@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from martsmith import datasets
 from martsmith.plans import cleaning, marts, staging
 from martsmith.plans.model import RetailWarehouse
+from martsmith.session import list_paths, output_root
 from martsmith.streaming import invoices
 from tests.conftest import data_dir
 
@@ -69,3 +72,12 @@ def test_monthly_stream_equals_mart(spark, tmp_path):
         "month_start_date", "sales_rows", "invoice_count", "total_quantity", "total_revenue")
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
+
+
+@pytest.mark.parametrize("job", ["stream_monthly_invoice_sales"])
+def test_waiting_small_files_are_one_batch(spark, tmp_path, job):
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/invoice_lines.parquet").limit(300)
+    raw.repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    assert getattr(datasets, job)(spark, str(tmp_path)).count() > 0
+    commits = f"{output_root(spark, str(tmp_path))}/streams/*/_checkpoint/commits/[0-9]*"
+    assert len(list_paths(spark, commits)) == 1

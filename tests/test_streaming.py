@@ -74,7 +74,7 @@ def test_monthly_stream_equals_mart(spark, tmp_path):
     assert got.exceptAll(expected).count() == 0
 
 
-@pytest.mark.parametrize("job", ["stream_monthly_invoice_sales", "stream_clean_invoice_lines"])
+@pytest.mark.parametrize("job", ["stream_monthly_invoice_sales", "stream_clean_invoice_lines", "stream_buying_episodes"])
 def test_waiting_small_files_are_one_batch(spark, tmp_path, job):
     raw = spark.read.parquet(f"{data_dir('sf0.001')}/invoice_lines.parquet").limit(300)
     raw.repartition(3).write.parquet(str(tmp_path / "invoice_lines.parquet"))

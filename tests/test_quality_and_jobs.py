@@ -7,6 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from martsmith import datasets
 from martsmith.operators.quality import (
     DataQualityError,
     check_foreign_key,
@@ -18,6 +19,7 @@ from martsmith.operators.quality import (
     rows_without_member,
 )
 from martsmith.plans import pipeline
+from martsmith.session import checkpoint_dir, list_paths
 from martsmith.sources.files import csv_scan_text, csv_sink, normalize_name
 from tests.conftest import data_dir
 
@@ -216,3 +218,12 @@ def test_rows_breaking_keys_are_found_without_shuffling_whole_rows(spark, tmp_pa
             assert found.count() == expected
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_cleaning_leaves_nothing_but_its_files(spark):
+    pattern = f"{checkpoint_dir(spark)}/martsmith-*"
+    before = set(list_paths(spark, pattern))
+    report = datasets.clean_all_sources(spark, data_dir("sf0.001"))
+    assert set(list_paths(spark, pattern)) == before
+    for row in report.collect():
+        assert row["clean_rows"] == spark.read.options(header=True, escape='"').csv(row["output_path"]).count()

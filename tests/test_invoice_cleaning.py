@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from martsmith.operators import spread
 from martsmith.plans import cleaning
 from martsmith.plans.model import RetailWarehouse
 from tests.conftest import data_dir
@@ -17,3 +20,21 @@ def test_lines_that_are_no_sales_leave_before_the_shuffle(spark):
     before_shuffle = plan[plan.index("RepartitionByExpression"):]
     assert "StartsWith" in before_shuffle
     assert _rows(cleaning.clean_invoice_lines(lines)) == _rows(cleaning.invoice_lines_from_distinct(cleaning.distinct_invoice_lines(lines)))
+
+
+def test_tasks_that_drop_repeats_stay_small(spark, monkeypatch):
+    lines = RetailWarehouse(spark, data_dir("odd")).raw("invoice_lines")
+    expected = _rows(cleaning.clean_invoice_lines(lines))
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", lines.count() // 20)
+    clean = cleaning.clean_invoice_lines(lines)
+    assert clean.rdd.getNumPartitions() >= 20
+    assert _rows(clean) == expected
+
+
+def test_lines_of_an_invoice_stay_together(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
+    fields = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    lines = spark.createDataFrame([(f"{i}", f"P{k}", "Cup", "1", "2022-12-01 07:22:00", "2.5", "7", "France")
+                                   for i in range(20) for k in range(30)], fields)
+    clean = cleaning.clean_invoice_lines(lines).withColumn("task", F.spark_partition_id())
+    assert clean.select("invoice_no", "task").distinct().count() == 20

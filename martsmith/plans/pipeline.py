@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from martsmith.operators.quality import DataQualityError, missing_cell_count, null_cell_count, row_counts
 from martsmith.plans import cleaning, forecasting, marts, quality, staging, warehouse
 from martsmith.session import delete_now, new_checkpoint_path, reliable_checkpoint
-from martsmith.sources.catalog import ensure_layer, table_replace
+from martsmith.sources.catalog import COMPRESSION, ensure_layer, table_replace
 from martsmith.sources.files import csv_scan_text, csv_sink, list_csv_files, normalize_columns, normalize_name
 from martsmith.sources.raw import read_raw
 
@@ -82,13 +82,13 @@ def clean_all_sources(spark: SparkSession, source_dir: str, processed_dir: str)
                          lambda d: cleaning.weekly_sales_from_distinct(d, False)),
     }
     cleaned: dict[str, DataFrame] = {}
-    stats, kept = [], []
+    stats, kept, compact = [], [], {"compression": COMPRESSION}
     for dataset, (raw, renames, parsed, shape) in raws.items():
         raw_stats = raw.agg(F.count(F.lit(1)).alias("raw_rows"), missing_cell_count(raw).alias("raw_missing_cells"))
         passing, lasting = new_checkpoint_path(spark), new_checkpoint_path(spark)
-        distinct = reliable_checkpoint(cleaning.distinct_with(cleaning.normalize_raw(raw, renames), parsed), path=passing)
+        distinct = reliable_checkpoint(cleaning.distinct_with(cleaning.normalize_raw(raw, renames), parsed), compact, path=passing)
         distinct_rows = distinct.count()
-        clean = reliable_checkpoint(shape(distinct), path=lasting)
+        clean = reliable_checkpoint(shape(distinct), compact, path=lasting)
         delete_now(spark, passing)
         kept.append(lasting)
         path = f"{processed_dir}/{CLEANED_FILES[dataset]}.csv"

@@ -22,19 +22,21 @@ def test_lines_that_are_no_sales_leave_before_the_shuffle(spark):
     assert _rows(cleaning.clean_invoice_lines(lines)) == _rows(cleaning.invoice_lines_from_distinct(cleaning.distinct_invoice_lines(lines)))
 
 
+def _lines(spark):
+    """20 invoices of 30 lines, each line twice."""
+    fields = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
+    return spark.createDataFrame([(f"{i}", f"P{k}", "Cup", "1", "2022-12-01 07:22:00", "2.5", "7", "France")
+                                  for i in range(20) for k in range(30) for _ in range(2)], fields)
+
+
 def test_tasks_that_drop_repeats_stay_small(spark, monkeypatch):
-    lines = RetailWarehouse(spark, data_dir("odd")).raw("invoice_lines")
-    expected = _rows(cleaning.clean_invoice_lines(lines))
-    monkeypatch.setattr(spread, "ROWS_PER_TASK", lines.count() // 20)
-    clean = cleaning.clean_invoice_lines(lines)
-    assert clean.rdd.getNumPartitions() >= 20
-    assert _rows(clean) == expected
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 60)
+    clean = cleaning.clean_invoice_lines(_lines(spark))
+    assert clean.rdd.getNumPartitions() == 20
+    assert clean.count() == clean.distinct().count() == 600
 
 
 def test_lines_of_an_invoice_stay_together(spark, monkeypatch):
-    monkeypatch.setattr(spread, "ROWS_PER_TASK", 100)
-    fields = ["InvoiceNo", "StockCode", "Description", "Quantity", "InvoiceDate", "UnitPrice", "CustomerID", "Country"]
-    lines = spark.createDataFrame([(f"{i}", f"P{k}", "Cup", "1", "2022-12-01 07:22:00", "2.5", "7", "France")
-                                   for i in range(20) for k in range(30)], fields)
-    clean = cleaning.clean_invoice_lines(lines).withColumn("task", F.spark_partition_id())
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 60)
+    clean = cleaning.clean_invoice_lines(_lines(spark)).withColumn("task", F.spark_partition_id())
     assert clean.select("invoice_no", "task").distinct().count() == 20

@@ -7,7 +7,6 @@ import os
 from martsmith.plans.model import RetailWarehouse
 from martsmith.session import local_path
 from martsmith.sources.catalog import table_replace
-from tests.conftest import data_dir
 
 
 def _size(df) -> int:
@@ -17,7 +16,7 @@ def _size(df) -> int:
 def test_stored_record_ids_take_little_more_than_their_information(spark, tmp_path):
     ids = spark.range(20_000).selectExpr("md5(cast(id AS string)) AS id").coalesce(1)
     table_replace(ids, "room", "ids", str(tmp_path / "ids"))
-    kept = RetailWarehouse(spark, data_dir("odd"))._keep(ids)
+    kept = RetailWarehouse(spark, str(tmp_path))._keep(ids)
     for stored in (spark.table("room.ids"), kept):
         assert stored.count() == 20_000
         assert _size(stored) < 20_000 * 24  # 32 digits hold 16 bytes

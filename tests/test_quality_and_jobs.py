@@ -97,6 +97,31 @@ def test_full_refresh_reaches_marts_and_model(spark, tmp_path):
     assert os.path.isdir(f"{root}/models/linear/model")
 
 
+def test_refresh_is_not_disturbed_by_jobs_that_replace_its_tables(spark, monkeypatch):
+    source, build = data_dir("sf0.001"), pipeline.warehouse.fact_sales
+
+    def build_late(*tables):
+        datasets.dim_product(spark, source)
+        datasets.stage_weekly_sales(spark, source)
+        return build(*tables)
+
+    datasets._w(spark, source).fact_sales  # built before, so that only the refresh is late
+    monkeypatch.setattr(pipeline.warehouse, "fact_sales", build_late)
+    report = datasets.warehouse_full_refresh(spark, source)
+    datasets.mart_store_performance(spark, source)
+    assert {r.table_name: r.row_count for r in report.collect()} == {
+        r.table_name: r.row_count for r in datasets.layer_row_counts(spark, source).collect()}
+
+
+def test_counts_stay_when_their_tables_are_replaced(spark, tmp_path):
+    root, layers = str(tmp_path), pipeline.Layers(raw="kept_raw")
+    csv_sink(spark.range(3), f"{root}/in/numbers.csv")
+    report = pipeline.land_clean_files(spark, f"{root}/in", root, layers)
+    csv_sink(spark.range(5), f"{root}/in/numbers.csv")
+    pipeline.land_clean_files(spark, f"{root}/in", root, layers)
+    assert [tuple(r) for r in report.collect()] == [("numbers", 3)]
+
+
 def test_rows_that_break_keys(spark):
     rows = spark.createDataFrame([(1, "a"), (1, "b"), (None, "x"), (2, "a")], "k int, v string")
     assert sorted(r.v for r in rows_breaking_key(rows, ["k"], "primary").collect()) == ["a", "b", "x"]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from martsmith.plans import recommendations
@@ -40,3 +41,28 @@ def test_only_what_is_left_is_recommended(spark):
     few = spark.createDataFrame([(1, "a"), (1, "b"), (2, "a"), (None, "c")], PAIRS)
     assert [(r["customer_id"], r["recommendation_rank"], r["stock_code"]) for r in recommendations.recommend_products(few).collect()] == [(2, 1, "b")]
     assert recommendations.recommend_products(few.limit(0)).count() == 0
+
+
+def test_best_new_products_equal_those_of_a_full_sort():
+    draw = np.random.default_rng(3)
+    for products, count in ((5, 10), (700, 3), (1500, 10)):
+        buyers, offered = draw.normal(size=(40, 8)).astype("float32"), draw.normal(size=(products, 8)).astype("float32")
+        bought = [draw.choice(products, draw.integers(0, products + 1), replace=False) for _ in buyers]
+        places, scores = recommendations.best_new_products(buyers, offered, bought, count)
+        for i, basket in enumerate(bought):
+            new = np.setdiff1d(np.arange(products), basket)
+            expected = new[np.argsort(-(offered[new] @ buyers[i]))][:count]
+            assert set(places[i][scores[i] > -np.inf]) == set(expected)
+
+
+def test_groups_of_customers_and_products_give_the_lists_of_the_whole(spark, monkeypatch):
+    pick = random.Random(8)
+    rows = spark.createDataFrame([(c, f"p{i:03d}") for c in range(60) for i in pick.sample(range(90), pick.randint(1, 85))], PAIRS)
+
+    def lists():
+        return sorted((r["customer_id"], r["recommendation_rank"], r["stock_code"]) for r in recommendations.recommend_products(rows).collect())
+
+    whole = lists()
+    monkeypatch.setattr(recommendations, "CUSTOMERS_AT_A_TIME", 25)
+    monkeypatch.setattr(recommendations, "PRODUCTS_AT_A_TIME", 20)
+    assert lists() == whole
